@@ -21,7 +21,8 @@ POSITION = schemas.ARRIVAL_ORDER
 
 def first_rows(rows: DataFrame, key: str, order: list[str], columns: list[str]) -> DataFrame:
     """The earliest row per non-NULL ``key`` by ``order``, with ``columns``."""
-    carried = [c for c in columns if c != key and c not in order]
+    order = list(dict.fromkeys(order))
+    carried = [c for c in dict.fromkeys(columns) if c != key and c not in order]
     first = F.min(F.struct(*[F.col(c) for c in order + carried])).alias("__first")
     return (rows.where(F.col(key).isNotNull())
             .groupBy(key).agg(first)

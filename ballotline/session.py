@@ -6,6 +6,7 @@ Times are read and written as UTC, so the session zone is pinned to UTC.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,16 +35,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Streaming checkpoints, committed micro-batches and intermediate tables all
-    live under it, so they survive the loss of any executor.  Raises when the
-    session names no such folder.
+    live under it, so they survive the loss of any executor.  A session on a
+    cluster must name it.  A ``local[...]`` session runs on one machine, so
+    when it names none a fresh folder is made for it and set as its
+    checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for checkpoints"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; name a shared folder for checkpoints"
+            )
+        root = tempfile.mkdtemp(prefix="ballotline-")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
