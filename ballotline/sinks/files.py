@@ -40,3 +40,10 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [st.getPath().getName() for st in fs.listStatus(p)]
+
+
+def mkdirs(spark: SparkSession, path: str) -> None:
+    """Create the folder (and parents) when absent."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        fs.mkdirs(p)
