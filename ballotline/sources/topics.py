@@ -80,7 +80,7 @@ def read_record_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
         reader = reader.option("pathGlobFilter", name_filter)
     if source.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", source.max_files_per_trigger)
-    return reader.options(**source.options).parquet(folder)
+    return reader.options(**source.options).parquet(folder).select(*schemas.RECORD_SCHEMA.fieldNames())
 
 
 def text_records(records: DataFrame) -> DataFrame:
@@ -95,3 +95,15 @@ def text_records(records: DataFrame) -> DataFrame:
 def arrival_position() -> Column:
     """A struct that orders records by arrival: timestamp, partition, offset."""
     return F.struct(*[F.col(c) for c in schemas.ARRIVAL_ORDER])
+
+
+def read_record_streams(spark: SparkSession, sources: "TopicSource | list[TopicSource]") -> DataFrame:
+    """One stream over several topic locations (landed files and published folders)."""
+    if isinstance(sources, TopicSource):
+        return read_record_stream(spark, sources)
+    names = schemas.RECORD_SCHEMA.fieldNames()
+    streams = [read_record_stream(spark, s).select(*names) for s in sources]
+    out = streams[0]
+    for s in streams[1:]:
+        out = out.unionByName(s)
+    return out

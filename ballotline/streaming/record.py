@@ -33,7 +33,7 @@ from ballotline.operators.enrich import CandidateSnapshot, stamp
 from ballotline.operators.first_vote import accepted_votes, rejected_votes
 from ballotline.sinks.tables import is_committed
 from ballotline.sinks.topics import TopicSink, json_value, publish
-from ballotline.sources.topics import TopicSource, read_record_stream
+from ballotline.sources.topics import TopicSource, read_record_stream, read_record_streams
 from ballotline.streaming.ledger import CommittedTable, Ledger, reject_schema, vote_record_schema
 from ballotline.streaming.runner import await_all, trigger_options
 
@@ -85,14 +85,14 @@ def record_batch(batch: DataFrame, batch_id: int, snapshot: CandidateSnapshot, o
         publish(vote_messages(ledger.read_batch(spark, batch_id)), out.votes, batch_id)
 
 
-def start_recording(spark: SparkSession, voters: TopicSource, candidates: DataFrame, out: RecordingOutputs,
+def start_recording(spark: SparkSession, voters: TopicSource | list[TopicSource], candidates: DataFrame, out: RecordingOutputs,
                     available_now: bool = True, interval: str | None = None,
                     clock: Callable[[], dt.datetime] = utc_now) -> StreamingQuery:
     """Start vote recording; fails before starting when there are no candidates."""
     session.configure(spark)
     snapshot = CandidateSnapshot.take(candidates)
     out.ledger.appended.create_if_absent(spark)
-    records = decode_voters(read_record_stream(spark, voters), keep=RECORD_COORDINATES)
+    records = decode_voters(read_record_streams(spark, voters), keep=RECORD_COORDINATES)
     writer = (records.writeStream.option("checkpointLocation", out.checkpoint)
               .foreachBatch(lambda df, bid: record_batch(df, bid, snapshot, out, clock)))
     trig = trigger_options(available_now, interval)
@@ -101,7 +101,7 @@ def start_recording(spark: SparkSession, voters: TopicSource, candidates: DataFr
     return writer.start()
 
 
-def run_recording(spark: SparkSession, voters: TopicSource, candidates: DataFrame, out: RecordingOutputs,
+def run_recording(spark: SparkSession, voters: TopicSource | list[TopicSource], candidates: DataFrame, out: RecordingOutputs,
                   clock: Callable[[], dt.datetime] = utc_now) -> None:
     await_all([start_recording(spark, voters, candidates, out, clock=clock)])
 
