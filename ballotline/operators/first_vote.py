@@ -47,33 +47,33 @@ def rejected_votes(votes: DataFrame, stored_voter_ids: DataFrame | None, columns
 
     'no_voter' (voter_id NULL), 'already_stored' (a vote of the voter is
     stored) or 'repeat' (an earlier row, or another copy of the accepted row).
-    Rows are joined to a one-row-per-voter summary; adaptive execution splits
-    the partition of a voter who sends most messages.
-    """
-    no_voter = (votes.where(F.col("voter_id").isNull())
-                .select(*columns, F.lit("no_voter").alias("reason")))
 
+    Rows are joined once to a one-row-per-voter summary.  Rows without a
+    voter id get a join key spread by offset, so they never match and never
+    pile into one partition; adaptive execution splits the partition of a
+    voter who sends most messages.  Copies of one record are then counted by
+    a partial aggregate per record, which emits each rejected row as many
+    times as it was landed (one fewer for the accepted record).
+    """
     firsts = first_rows(votes, "voter_id", POSITION, [])
-    summary = firsts.select("voter_id", *[F.col(c).alias(f"first_{c}") for c in POSITION])
+    summary = firsts.select(F.col("voter_id").alias("__key"), *[F.col(c).alias(f"__first_{c}") for c in POSITION])
     if stored_voter_ids is not None:
-        stored = (stored_voter_ids.select("voter_id").where(F.col("voter_id").isNotNull())
-                  .distinct().withColumn("stored", F.lit(True)))
-        summary = summary.join(stored, "voter_id", "left")
+        stored = (stored_voter_ids.select(F.col("voter_id").alias("__key")).where(F.col("__key").isNotNull())
+                  .distinct().withColumn("__stored", F.lit(True)))
+        summary = summary.join(stored, "__key", "left")
     else:
-        summary = summary.withColumn("stored", F.lit(None).cast("boolean"))
-    stored_flag = F.coalesce(F.col("stored"), F.lit(False))
+        summary = summary.withColumn("__stored", F.lit(None).cast("boolean"))
 
-    keyed = votes.where(F.col("voter_id").isNotNull()).join(summary, "voter_id")
+    join_key = F.coalesce(F.col("voter_id"), F.concat(F.lit("\u0000"), F.col("offset").cast("string")))
+    flagged = votes.withColumn("__key", join_key).join(summary, "__key", "left")
     at_first = F.lit(True)
     for c in POSITION:
-        at_first = at_first & (F.col(c) == F.col(f"first_{c}"))
-
-    later = (keyed.where(stored_flag | ~at_first)
-             .select(*columns, F.when(stored_flag, F.lit("already_stored"))
-                     .otherwise(F.lit("repeat")).alias("reason")))
-    # Copies of the accepted record: all but one are repeats.
-    copies = (keyed.where(~stored_flag & at_first)
-              .groupBy(*dict.fromkeys(POSITION + columns)).agg(F.count(F.lit(1)).alias("__n"))
-              .where(F.col("__n") > 1)
-              .select(*columns, F.explode(F.array_repeat(F.lit("repeat"), (F.col("__n") - 1).cast("int"))).alias("reason")))
-    return no_voter.unionByName(later).unionByName(copies)
+        at_first = at_first & (F.col(c) == F.col(f"__first_{c}"))
+    reason = (F.when(F.col("voter_id").isNull(), F.lit("no_voter"))
+              .when(F.coalesce(F.col("__stored"), F.lit(False)), F.lit("already_stored"))
+              .when(~at_first, F.lit("repeat")))
+    per_record = (flagged.groupBy(*dict.fromkeys(POSITION + columns), reason.alias("__reason"))
+                  .agg(F.count(F.lit(1)).alias("__n")))
+    emitted = F.when(F.col("__reason").isNull(), F.col("__n") - 1).otherwise(F.col("__n")).cast("int")
+    return (per_record.where(emitted > 0)
+            .select(*columns, F.explode(F.array_repeat(F.coalesce(F.col("__reason"), F.lit("repeat")), emitted)).alias("reason")))
