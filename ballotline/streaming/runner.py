@@ -41,3 +41,23 @@ def trigger_options(available_now: bool, interval: str | None) -> dict:
     if interval:
         return {"processingTime": interval}
     return {}
+
+
+def start_with_state_partitions(spark, writer, partitions: int | None):
+    """Start ``writer`` with ``partitions`` shuffle (and state) partitions.
+
+    A streaming query takes its settings when it starts and keeps the
+    partition count in its checkpoint afterwards; adaptive coalescing does not
+    apply to stateful streaming shuffles.  Aggregates whose state is small
+    whatever the data size (a few groups per candidate) start with few
+    partitions instead of the session default.
+    """
+    if partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(int(partitions)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, old)

@@ -29,10 +29,14 @@ from ballotline.operators.decode import decode_votes, quarantine
 from ballotline.sinks.tables import commit_batch, read_committed
 from ballotline.sinks.topics import TopicSink, publish
 from ballotline.sources.topics import TopicSource, read_record_stream
-from ballotline.streaming.runner import await_all, trigger_options
+from ballotline.streaming.runner import await_all, start_with_state_partitions, trigger_options
 
 WATERMARK_DELAY = "1 minute"
 
+# State partitions of each tally: the state holds one row per candidate (and
+# gender) group, a few dozen rows whatever the number of votes.
+TALLY_STATE_PARTITIONS = 4
+
 # What the two tallies read from each message.
 TALLY_FIELDS = schemas.GENDER_TALLY_KEYS + ["voting_time", "vote"]
 
@@ -67,13 +71,15 @@ def decoded_vote_stream(spark: SparkSession, source: TopicSource, fields: list[s
 
 def _changelog_writer(sink: TopicSink):
     def write(batch: DataFrame, batch_id: int) -> None:
-        publish(tally.tally_message(batch), sink, batch_id)
+        # A batch holds at most one update per group: one file is enough.
+        publish(tally.tally_message(batch).coalesce(1), sink, batch_id)
     return write
 
 
 def start_tally(spark: SparkSession, source: TopicSource, out: TallyOutputs,
                 available_now: bool = True, interval: str | None = None,
-                which: tuple[str, ...] = ("per_candidate", "by_gender")) -> list[StreamingQuery]:
+                which: tuple[str, ...] = ("per_candidate", "by_gender"),
+                state_partitions: int | None = TALLY_STATE_PARTITIONS) -> list[StreamingQuery]:
     """Start the tally queries; each resumes from its own checkpoint."""
     votes = decoded_vote_stream(spark, source)
     aggregates = {
@@ -95,7 +101,8 @@ def start_tally(spark: SparkSession, source: TopicSource, out: TallyOutputs,
         trig = trigger_options(available_now, interval)
         if trig:
             writer = writer.trigger(**trig)
-        started.append(writer.queryName(f"tally_{name}_{uuid.uuid4().hex[:8]}").start())
+        writer = writer.queryName(f"tally_{name}_{uuid.uuid4().hex[:8]}")
+        started.append(start_with_state_partitions(spark, writer, state_partitions))
     return started
 
 
