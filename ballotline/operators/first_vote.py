@@ -42,11 +42,14 @@ def accepted_votes(votes: DataFrame, stored_voter_ids: DataFrame | None, columns
     return firsts.join(stored, "voter_id", "left_anti")
 
 
-def rejected_votes(votes: DataFrame, stored_voter_ids: DataFrame | None, columns: list[str]) -> DataFrame:
+def rejected_votes(votes: DataFrame, stored_voter_ids: DataFrame | None, columns: list[str],
+                   earlier_voter_ids: DataFrame | None = None) -> DataFrame:
     """Every row not accepted, each copy counted, with the first reason that applies.
 
-    'no_voter' (voter_id NULL), 'already_stored' (a vote of the voter is
-    stored) or 'repeat' (an earlier row, or another copy of the accepted row).
+    'no_voter' (voter_id NULL), 'already_stored' (a vote of the voter was
+    stored before the run) or 'repeat' (an earlier row -- in this batch, or
+    accepted from an earlier batch listed in ``earlier_voter_ids`` -- or
+    another copy of the accepted row).
 
     Rows are joined once to a one-row-per-voter summary.  Rows without a
     voter id get a join key spread by offset, so they never match and never
@@ -63,6 +66,12 @@ def rejected_votes(votes: DataFrame, stored_voter_ids: DataFrame | None, columns
         summary = summary.join(stored, "__key", "left")
     else:
         summary = summary.withColumn("__stored", F.lit(None).cast("boolean"))
+    if earlier_voter_ids is not None:
+        earlier = (earlier_voter_ids.select(F.col("voter_id").alias("__key")).where(F.col("__key").isNotNull())
+                   .distinct().withColumn("__earlier", F.lit(True)))
+        summary = summary.join(earlier, "__key", "left")
+    else:
+        summary = summary.withColumn("__earlier", F.lit(None).cast("boolean"))
 
     join_key = F.coalesce(F.col("voter_id"), F.concat(F.lit("\u0000"), F.col("offset").cast("string")))
     flagged = votes.withColumn("__key", join_key).join(summary, "__key", "left")
@@ -71,7 +80,7 @@ def rejected_votes(votes: DataFrame, stored_voter_ids: DataFrame | None, columns
         at_first = at_first & (F.col(c) == F.col(f"__first_{c}"))
     reason = (F.when(F.col("voter_id").isNull(), F.lit("no_voter"))
               .when(F.coalesce(F.col("__stored"), F.lit(False)), F.lit("already_stored"))
-              .when(~at_first, F.lit("repeat")))
+              .when(~at_first | F.coalesce(F.col("__earlier"), F.lit(False)), F.lit("repeat")))
     per_record = (flagged.groupBy(*dict.fromkeys(POSITION + columns), reason.alias("__reason"))
                   .agg(F.count(F.lit(1)).alias("__n")))
     emitted = F.when(F.col("__reason").isNull(), F.col("__n") - 1).otherwise(F.col("__n")).cast("int")

@@ -50,6 +50,14 @@ class Ledger:
     stored: DataFrame | None
     appended: CommittedTable
 
+    def stored_ids(self) -> DataFrame | None:
+        """Voter ids whose votes were stored before the run."""
+        return None if self.stored is None else self.stored.select("voter_id")
+
+    def appended_ids(self, spark: SparkSession, below_batch: int | None = None) -> DataFrame:
+        """Voter ids whose votes this run committed before batch ``below_batch``."""
+        return self.appended.read(spark, below_batch).select("voter_id")
+
     def voter_ids(self, spark: SparkSession, below_batch: int | None = None) -> DataFrame:
         """Voter ids already holding a vote before batch ``below_batch``."""
         ids = self.appended.read(spark, below_batch).select("voter_id")

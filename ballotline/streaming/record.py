@@ -35,7 +35,16 @@ from ballotline.sinks.tables import is_committed
 from ballotline.sinks.topics import TopicSink, json_value, publish
 from ballotline.sources.topics import TopicSource, read_record_stream, read_record_streams
 from ballotline.streaming.ledger import CommittedTable, Ledger, reject_schema, vote_record_schema
-from ballotline.streaming.runner import await_all, trigger_options
+from ballotline.streaming.keyed_first_vote import STATE_PROVIDER, judged_rows
+from ballotline.streaming.runner import await_all, start_with_state_partitions, trigger_options
+
+# How one vote per voter is enforced across micro-batches:
+#   "ledger_join"  -- each batch is anti-joined to the voter ids in the ledger
+#                     (partial aggregates, skew-safe; cost grows with the ledger);
+#   "keyed_state"  -- each voter's status lives in a RocksDB state store
+#                     (one lookup per voter per batch).
+STRATEGIES = ("ledger_join", "keyed_state")
+_KEYED_CONF = {"spark.sql.streaming.stateStore.providerClass": STATE_PROVIDER}
 
 RECORD_COORDINATES = ["partition", "offset", "timestamp"]
 
@@ -63,17 +72,27 @@ def vote_messages(votes: DataFrame) -> DataFrame:
 
 
 def record_batch(batch: DataFrame, batch_id: int, snapshot: CandidateSnapshot, out: RecordingOutputs,
-                 clock: Callable[[], dt.datetime] = utc_now) -> None:
-    """Record one micro-batch of decoded voter records; safe to replay."""
+                 clock: Callable[[], dt.datetime] = utc_now, judged: bool = False) -> None:
+    """Record one micro-batch of decoded voter records; safe to replay.
+
+    With ``judged`` the rows already carry their ``reason`` (NULL = accepted)
+    from the keyed-state strategy; otherwise the batch is checked here against
+    the ledger.
+    """
     spark = batch.sparkSession
     ledger = out.ledger.appended
     if not ledger.has(spark, batch_id):
         batch = batch.persist()
         try:
-            stored = out.ledger.voter_ids(spark, below_batch=batch_id)
-            rejected = rejected_votes(batch, stored, ["partition", "offset", "voter_id"])
+            if judged:
+                rejected = batch.where(F.col("reason").isNotNull()).select("partition", "offset", "voter_id", "reason")
+                accepted = batch.where(F.col("reason").isNull())
+            else:
+                held = out.ledger.voter_ids(spark, below_batch=batch_id)
+                rejected = rejected_votes(batch, out.ledger.stored_ids(), ["partition", "offset", "voter_id"],
+                                          out.ledger.appended_ids(spark, below_batch=batch_id))
+                accepted = accepted_votes(batch, held, schemas.VOTER_FIELDS + ["partition", "offset"])
             out.rejects.commit(rejected, batch_id)
-            accepted = accepted_votes(batch, stored, schemas.VOTER_FIELDS + ["partition", "offset"])
             now = F.lit(clock()).cast("timestamp")
             votes = stamp(snapshot.enrich(accepted), now)
             ledger.commit(votes, batch_id)
@@ -85,25 +104,38 @@ def record_batch(batch: DataFrame, batch_id: int, snapshot: CandidateSnapshot, o
         publish(vote_messages(ledger.read_batch(spark, batch_id)), out.votes, batch_id)
 
 
+def _judged_stream(decoded: DataFrame, stored: DataFrame | None, columns: list[str]) -> DataFrame:
+    """Rows with their reason from the keyed state; rows without a voter are 'no_voter'."""
+    keyed = decoded.where(F.col("voter_id").isNotNull()).select(*columns)
+    no_voter = decoded.where(F.col("voter_id").isNull()).select(*columns, F.lit("no_voter").alias("reason"))
+    return judged_rows(keyed, stored).unionByName(no_voter)
+
+
 def start_recording(spark: SparkSession, voters: TopicSource | list[TopicSource], candidates: DataFrame, out: RecordingOutputs,
                     available_now: bool = True, interval: str | None = None,
-                    clock: Callable[[], dt.datetime] = utc_now) -> StreamingQuery:
+                    clock: Callable[[], dt.datetime] = utc_now, strategy: str = "keyed_state",
+                    state_partitions: int | None = None) -> StreamingQuery:
     """Start vote recording; fails before starting when there are no candidates."""
+    if strategy not in STRATEGIES:
+        raise ValueError(f"strategy must be one of {STRATEGIES}")
     session.configure(spark)
     snapshot = CandidateSnapshot.take(candidates)
     out.ledger.appended.create_if_absent(spark)
     records = decode_voters(read_record_streams(spark, voters), keep=RECORD_COORDINATES)
+    judged = strategy == "keyed_state"
+    if judged:
+        records = _judged_stream(records, out.ledger.stored, RECORD_COORDINATES + schemas.VOTER_FIELDS)
     writer = (records.writeStream.option("checkpointLocation", out.checkpoint)
-              .foreachBatch(lambda df, bid: record_batch(df, bid, snapshot, out, clock)))
+              .foreachBatch(lambda df, bid: record_batch(df, bid, snapshot, out, clock, judged)))
     trig = trigger_options(available_now, interval)
     if trig:
         writer = writer.trigger(**trig)
-    return writer.start()
+    return start_with_state_partitions(spark, writer, state_partitions, _KEYED_CONF if judged else None)
 
 
 def run_recording(spark: SparkSession, voters: TopicSource | list[TopicSource], candidates: DataFrame, out: RecordingOutputs,
-                  clock: Callable[[], dt.datetime] = utc_now) -> None:
-    await_all([start_recording(spark, voters, candidates, out, clock=clock)])
+                  clock: Callable[[], dt.datetime] = utc_now, strategy: str = "keyed_state") -> None:
+    await_all([start_recording(spark, voters, candidates, out, clock=clock, strategy=strategy)])
 
 
 def outputs_under(root: str, stored_ledger: DataFrame | None) -> RecordingOutputs:
@@ -157,23 +189,49 @@ def first_vote_batch(batch: DataFrame, batch_id: int, out: FirstVoteOutputs) ->
         return
     batch = batch.persist()
     try:
-        stored = out.voter_ids(spark, batch_id)
-        out.rejects.commit(rejected_votes(batch, stored, ["partition", "offset", "voter_id", "candidate_id"]), batch_id)
-        out.accepted.commit(accepted_votes(batch, stored, FIRST_VOTE_COLUMNS), batch_id)
+        held = out.voter_ids(spark, batch_id)
+        stored = None if out.stored is None else out.stored.select("voter_id")
+        earlier = out.accepted.read(spark, batch_id).select("voter_id")
+        out.rejects.commit(rejected_votes(batch, stored, ["partition", "offset", "voter_id", "candidate_id"], earlier),
+                           batch_id)
+        out.accepted.commit(accepted_votes(batch, held, FIRST_VOTE_COLUMNS), batch_id)
+    finally:
+        batch.unpersist()
+
+
+def judged_first_vote_batch(batch: DataFrame, batch_id: int, out: FirstVoteOutputs) -> None:
+    """Commit a batch already judged by the keyed state: rejects, then accepted rows."""
+    spark = batch.sparkSession
+    if out.accepted.has(spark, batch_id):
+        return
+    batch = batch.persist()
+    try:
+        out.rejects.commit(batch.where(F.col("reason").isNotNull()), batch_id)
+        out.accepted.commit(batch.where(F.col("reason").isNull()), batch_id)
     finally:
         batch.unpersist()
 
 
 def start_first_vote(spark: SparkSession, votes: TopicSource, out: FirstVoteOutputs,
-                     available_now: bool = True, interval: str | None = None) -> StreamingQuery:
+                     available_now: bool = True, interval: str | None = None,
+                     strategy: str = "keyed_state", state_partitions: int | None = None) -> StreamingQuery:
+    """Start one-vote-per-voter on the vote stream, with either strategy."""
+    if strategy not in STRATEGIES:
+        raise ValueError(f"strategy must be one of {STRATEGIES}")
     session.configure(spark)
     out.accepted.create_if_absent(spark)
     decoded = decode_votes(read_record_stream(spark, votes),
                            ["voter_id", "candidate_id", "candidate_name", "party", "voter_gender", "voting_time", "vote"],
                            keep=RECORD_COORDINATES)
-    writer = (decoded.writeStream.option("checkpointLocation", out.checkpoint)
-              .foreachBatch(lambda df, bid: first_vote_batch(df, bid, out)))
+    judged = strategy == "keyed_state"
+    if judged:
+        stream = _judged_stream(decoded, out.stored, RECORD_COORDINATES + FIRST_VOTE_COLUMNS[:-2])
+        sink = judged_first_vote_batch
+    else:
+        stream, sink = decoded, first_vote_batch
+    writer = (stream.writeStream.option("checkpointLocation", out.checkpoint)
+              .foreachBatch(lambda df, bid: sink(df, bid, out)))
     trig = trigger_options(available_now, interval)
     if trig:
         writer = writer.trigger(**trig)
-    return writer.start()
+    return start_with_state_partitions(spark, writer, state_partitions, _KEYED_CONF if judged else None)

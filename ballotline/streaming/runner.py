@@ -43,7 +43,7 @@ def trigger_options(available_now: bool, interval: str | None) -> dict:
     return {}
 
 
-def start_with_state_partitions(spark, writer, partitions: int | None):
+def start_with_state_partitions(spark, writer, partitions: int | None, extra_conf: dict | None = None):
     """Start ``writer`` with ``partitions`` shuffle (and state) partitions.
 
     A streaming query takes its settings when it starts and keeps the
@@ -52,12 +52,17 @@ def start_with_state_partitions(spark, writer, partitions: int | None):
     whatever the data size (a few groups per candidate) start with few
     partitions instead of the session default.
     """
-    if partitions is None:
-        return writer.start()
-    key = "spark.sql.shuffle.partitions"
-    old = spark.conf.get(key)
-    spark.conf.set(key, str(int(partitions)))
+    conf = dict(extra_conf or {})
+    if partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(int(partitions))
+    old = {k: spark.conf.get(k, None) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
     try:
         return writer.start()
     finally:
-        spark.conf.set(key, old)
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)

@@ -175,3 +175,43 @@ def test_fan_out_fails_when_either_query_fails(spark, tmp_path):
 
     with pytest.raises(RuntimeError, match="boom"):
         await_all([Broken()])
+
+
+def test_strategies_agree_across_batches_and_restart(spark, tmp_path):
+    import json
+    voters = ["a", "b", "a", None, "stored", "c", "b", "d", "a", "e", "e", "c"]
+    topic = str(tmp_path / "votes")
+    # Three landings, the last one after a restart; one record landed twice.
+    for part, idx in enumerate([range(0, 4), range(4, 8), range(8, 12)]):
+        rows = []
+        for i in idx:
+            v = voters[i]
+            value = vote_value(v, "female", "C1", "2024-01-01 10:00:00") if v else "not json"
+            rows.append(rec(value, i, i, key=v))
+            if i == 5:
+                rows.append(rec(value, i, i, key=v))
+        records_df(spark, rows).coalesce(1).write.parquet(f"{topic}/portion={part}")
+        if part == 1:
+            break
+    stored = spark.createDataFrame([("C0", "stored", dt.datetime(2024, 1, 1), 1)], schemas.LEDGER_SCHEMA)
+    outs = {s: record.FirstVoteOutputs.under(str(tmp_path / s), stored) for s in record.STRATEGIES}
+    source = TopicSource(path=topic, max_files_per_trigger=1)
+    for s, out in outs.items():
+        await_all([record.start_first_vote(spark, source, out, strategy=s)])
+    rows = []
+    for i in range(8, 12):
+        v = voters[i]
+        rows.append(rec(vote_value(v, "female", "C1", "2024-01-01 10:00:00"), i, i, key=v))
+    records_df(spark, rows).coalesce(1).write.parquet(f"{topic}/portion=2")
+    for s, out in outs.items():
+        await_all([record.start_first_vote(spark, source, out, strategy=s)])
+    results = {}
+    for s, out in outs.items():
+        acc = sorted((r.voter_id, r.offset) for r in out.accepted.read(spark).collect())
+        rej = sorted((r.offset, r.voter_id or "", r.reason) for r in out.rejects.read(spark).collect())
+        results[s] = (acc, rej)
+    assert results["keyed_state"] == results["ledger_join"], results
+    acc, rej = results["keyed_state"]
+    assert acc == [("a", 0), ("b", 1), ("c", 5), ("d", 7), ("e", 9)]
+    assert len(acc) + len(rej) == len(voters) + 1
+    assert (4, "stored", "already_stored") in rej and (5, "c", "repeat") in rej and (3, "", "no_voter") in rej
