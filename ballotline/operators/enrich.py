@@ -51,6 +51,23 @@ class CandidateSnapshot:
         numbered = numbered.withColumn("slot", (F.col("slot") - 1).cast("int"))
         return CandidateSnapshot(numbered.count(), None, numbered)
 
+    @staticmethod
+    def take_once(candidates: DataFrame, folder: str, max_literal: int = MAX_LITERAL_CANDIDATES) -> "CandidateSnapshot":
+        """The snapshot a job took when it first started, kept in ``folder``.
+
+        The first start takes the snapshot and stores it; every restart reads
+        the stored one, so a voter keeps the same candidate across restarts
+        even if the candidates table changes meanwhile.
+        """
+        from ballotline.sinks import tables
+
+        spark = candidates.sparkSession
+        if not tables.is_committed(spark, folder, 0):
+            snap = CandidateSnapshot.take(candidates, max_literal)
+            tables.commit_batch(snap.as_dataframe(spark), folder, 0)
+        stored = spark.read.parquet(tables.batch_path(folder, 0)).drop("slot")
+        return CandidateSnapshot.take(stored, max_literal)
+
     def _literal(self, field: str) -> Column:
         i = schemas.CANDIDATE_FIELDS.index(field)
         dtype = "int" if field == "candidate_age" else "string"

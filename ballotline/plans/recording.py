@@ -75,7 +75,7 @@ def stream_enrich_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The voter stream merged with assigned candidates from a snapshot taken at start."""
     session.configure(spark)
     work = session.fresh_work_dir(spark, "stream_enrich_votes")
-    snapshot = CandidateSnapshot.take(table(spark, tables_dir, "candidates"))
+    snapshot = CandidateSnapshot.take_once(table(spark, tables_dir, "candidates"), f"{work}/candidates_snapshot")
     voters = decode_voters(read_record_stream(spark, voter_topic(tables_dir)))
     enriched = snapshot.enrich(voters.where(F.col("voter_id").isNotNull()))
     columns = ["partition", "offset"] + schemas.VOTER_FIELDS + schemas.CANDIDATE_FIELDS

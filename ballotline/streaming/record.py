@@ -119,7 +119,7 @@ def start_recording(spark: SparkSession, voters: TopicSource | list[TopicSource]
     if strategy not in STRATEGIES:
         raise ValueError(f"strategy must be one of {STRATEGIES}")
     session.configure(spark)
-    snapshot = CandidateSnapshot.take(candidates)
+    snapshot = CandidateSnapshot.take_once(candidates, out.checkpoint + "_candidates")
     out.ledger.appended.create_if_absent(spark)
     records = decode_voters(read_record_streams(spark, voters), keep=RECORD_COORDINATES)
     judged = strategy == "keyed_state"

@@ -139,3 +139,11 @@ def test_large_ballot_falls_back_to_a_join(spark):
     assert a == b
     enriched = {r.voter_id: r.candidate_name for r in big.enrich(voters).collect()}
     assert all(enriched[v] == f"Name {int(a[v][1:])}" for v in a)
+
+
+def test_snapshot_survives_restart(spark, tmp_path):
+    folder = str(tmp_path / "snap")
+    first = CandidateSnapshot.take_once(candidates_df(spark), folder)
+    changed = candidates_df(spark, [("A0", "New", 1, "x", "P", "u")])
+    again = CandidateSnapshot.take_once(changed, folder)
+    assert first.rows == again.rows and again.count == 3
