@@ -71,6 +71,24 @@ def stream_first_vote_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.accepted.read(spark).select(*record.FIRST_VOTE_COLUMNS)
 
 
+def stream_tally_first_vote(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-candidate totals of the votes one-vote-per-voter accepts, as two chained streams.
+
+    The first stream commits each voter's accepted vote; the second reads
+    the committed votes as a stream and keeps the running totals, so repeat
+    and duplicate messages never reach the tally.
+    """
+    from ballotline.streaming import tally as live
+
+    session.configure(spark)
+    root = session.fresh_work_dir(spark, "stream_tally_first_vote")
+    out = record.FirstVoteOutputs.under(root, table(spark, tables_dir, "ledger_votes"))
+    await_all([record.start_first_vote(spark, vote_topic(tables_dir), out)])
+    tallies = live.TallyOutputs.under(root)
+    await_all([live.start_tally_over_rows(spark, out.accepted.folder, out.accepted.schema, tallies)])
+    return live.final_candidate_totals(spark, tallies)
+
+
 def stream_enrich_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The voter stream merged with assigned candidates from a snapshot taken at start."""
     session.configure(spark)

@@ -150,6 +150,13 @@ WHERE voter_id NOT IN (SELECT voter_id FROM ledger_votes WHERE voter_id IS NOT N
 """
 
 
+ACCEPTED_VOTES_PER_CANDIDATE_SQL = f"""
+SELECT candidate_id, candidate_name, party, CAST(SUM(vote) AS BIGINT) AS votes
+FROM ({FIRST_VOTE_WINS_SQL}) AS a
+GROUP BY candidate_id, candidate_name, party
+"""
+
+
 def rejected_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message one-vote-per-voter refuses, each copy counted, with the reason."""
     votes = decoded_votes(spark, tables_dir, ["voter_id", "candidate_id"])

@@ -20,9 +20,11 @@ Output: every input row with ``reason`` -- NULL for the accepted row, else
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,7 +32,11 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from ballotline import schemas
 
-POSITION = schemas.ARRIVAL_ORDER
+# The processor runs in Python workers; ship this module by value so the
+# workers need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+POSITION = list(schemas.ARRIVAL_ORDER)
 STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATUS = T.StructType([T.StructField("status", T.StringType())])
 

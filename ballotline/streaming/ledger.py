@@ -90,3 +90,31 @@ def reject_schema(columns: list[tuple[str, T.DataType]]) -> T.StructType:
 
 def ledger_columns(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(c) for c in schemas.LEDGER_FIELDS])
+
+
+# Most distinct voters of one micro-batch broadcast to the ledger scan.  A
+# batch is bounded by its source's per-trigger limit; past this bound the
+# ledger ids are shuffled and joined instead.
+MAX_BATCH_VOTERS_BROADCAST = 2_000_000
+
+
+def batch_voters(batch: DataFrame, max_rows: int = MAX_BATCH_VOTERS_BROADCAST) -> DataFrame | None:
+    """The batch's distinct voter ids, persisted, or None when there are more than ``max_rows``."""
+    voters = batch.select("voter_id").where(F.col("voter_id").isNotNull()).distinct().persist()
+    if voters.limit(max_rows + 1).count() > max_rows:
+        voters.unpersist()
+        return None
+    return voters
+
+
+def restrict_to_batch(ids: DataFrame, voters: DataFrame | None) -> DataFrame:
+    """The ledger ``ids`` that also occur in the batch.
+
+    The batch's distinct voter ids are broadcast into a semi-join, so the
+    ledger's id column is scanned where it lies and never shuffled; the
+    result is small and the checks that follow join it cheaply.  Without a
+    bounded set of batch voters the ids are returned whole.
+    """
+    if voters is None:
+        return ids
+    return ids.join(F.broadcast(voters), "voter_id", "left_semi")

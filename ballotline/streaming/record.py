@@ -34,15 +34,17 @@ from ballotline.operators.first_vote import accepted_votes, rejected_votes
 from ballotline.sinks.tables import is_committed
 from ballotline.sinks.topics import TopicSink, json_value, publish
 from ballotline.sources.topics import TopicSource, read_record_stream, read_record_streams
-from ballotline.streaming.ledger import CommittedTable, Ledger, reject_schema, vote_record_schema
+from ballotline.streaming.ledger import (CommittedTable, Ledger, batch_voters, reject_schema, restrict_to_batch,
+                                        vote_record_schema)
 from ballotline.streaming.keyed_first_vote import STATE_PROVIDER, judged_rows
 from ballotline.streaming.runner import await_all, start_with_state_partitions, trigger_options
 
 # How one vote per voter is enforced across micro-batches:
-#   "ledger_join"  -- each batch is anti-joined to the voter ids in the ledger
-#                     (partial aggregates, skew-safe; cost grows with the ledger);
-#   "keyed_state"  -- each voter's status lives in a RocksDB state store
-#                     (one lookup per voter per batch).
+#   "ledger_join"  -- each batch's voters are matched against the voter ids in
+#                     the ledger: JVM-only, partial aggregates, skew-safe; the
+#                     ledger's id column is scanned (not shuffled) per batch;
+#   "keyed_state"  -- each voter's status lives in a RocksDB state store; one
+#                     state lookup per voter, but one Python call per voter.
 STRATEGIES = ("ledger_join", "keyed_state")
 _KEYED_CONF = {"spark.sql.streaming.stateStore.providerClass": STATE_PROVIDER}
 
@@ -83,20 +85,27 @@ def record_batch(batch: DataFrame, batch_id: int, snapshot: CandidateSnapshot, o
     ledger = out.ledger.appended
     if not ledger.has(spark, batch_id):
         batch = batch.persist()
+        voters = None
         try:
             if judged:
                 rejected = batch.where(F.col("reason").isNotNull()).select("partition", "offset", "voter_id", "reason")
                 accepted = batch.where(F.col("reason").isNull())
             else:
-                held = out.ledger.voter_ids(spark, below_batch=batch_id)
-                rejected = rejected_votes(batch, out.ledger.stored_ids(), ["partition", "offset", "voter_id"],
-                                          out.ledger.appended_ids(spark, below_batch=batch_id))
+                voters = batch_voters(batch)
+                held = restrict_to_batch(out.ledger.voter_ids(spark, below_batch=batch_id), voters)
+                stored = out.ledger.stored_ids()
+                rejected = rejected_votes(
+                    batch, None if stored is None else restrict_to_batch(stored, voters),
+                    ["partition", "offset", "voter_id"],
+                    restrict_to_batch(out.ledger.appended_ids(spark, below_batch=batch_id), voters))
                 accepted = accepted_votes(batch, held, schemas.VOTER_FIELDS + ["partition", "offset"])
             out.rejects.commit(rejected, batch_id)
             now = F.lit(clock()).cast("timestamp")
             votes = stamp(snapshot.enrich(accepted), now)
             ledger.commit(votes, batch_id)
         finally:
+            if voters is not None:
+                voters.unpersist()
             batch.unpersist()
     # A folder topic knows which batches it holds; Kafka is published again
     # (at least once) and the tally's readers keep the latest total.
@@ -113,7 +122,7 @@ def _judged_stream(decoded: DataFrame, stored: DataFrame | None, columns: list[s
 
 def start_recording(spark: SparkSession, voters: TopicSource | list[TopicSource], candidates: DataFrame, out: RecordingOutputs,
                     available_now: bool = True, interval: str | None = None,
-                    clock: Callable[[], dt.datetime] = utc_now, strategy: str = "keyed_state",
+                    clock: Callable[[], dt.datetime] = utc_now, strategy: str = "ledger_join",
                     state_partitions: int | None = None) -> StreamingQuery:
     """Start vote recording; fails before starting when there are no candidates."""
     if strategy not in STRATEGIES:
@@ -134,7 +143,7 @@ def start_recording(spark: SparkSession, voters: TopicSource | list[TopicSource]
 
 
 def run_recording(spark: SparkSession, voters: TopicSource | list[TopicSource], candidates: DataFrame, out: RecordingOutputs,
-                  clock: Callable[[], dt.datetime] = utc_now, strategy: str = "keyed_state") -> None:
+                  clock: Callable[[], dt.datetime] = utc_now, strategy: str = "ledger_join") -> None:
     await_all([start_recording(spark, voters, candidates, out, clock=clock, strategy=strategy)])
 
 
@@ -188,14 +197,18 @@ def first_vote_batch(batch: DataFrame, batch_id: int, out: FirstVoteOutputs) ->
     if out.accepted.has(spark, batch_id):
         return
     batch = batch.persist()
+    voters = None
     try:
-        held = out.voter_ids(spark, batch_id)
-        stored = None if out.stored is None else out.stored.select("voter_id")
-        earlier = out.accepted.read(spark, batch_id).select("voter_id")
+        voters = batch_voters(batch)
+        held = restrict_to_batch(out.voter_ids(spark, batch_id), voters)
+        stored = None if out.stored is None else restrict_to_batch(out.stored.select("voter_id"), voters)
+        earlier = restrict_to_batch(out.accepted.read(spark, batch_id).select("voter_id"), voters)
         out.rejects.commit(rejected_votes(batch, stored, ["partition", "offset", "voter_id", "candidate_id"], earlier),
                            batch_id)
         out.accepted.commit(accepted_votes(batch, held, FIRST_VOTE_COLUMNS), batch_id)
     finally:
+        if voters is not None:
+            voters.unpersist()
         batch.unpersist()
 
 
@@ -214,7 +227,7 @@ def judged_first_vote_batch(batch: DataFrame, batch_id: int, out: FirstVoteOutpu
 
 def start_first_vote(spark: SparkSession, votes: TopicSource, out: FirstVoteOutputs,
                      available_now: bool = True, interval: str | None = None,
-                     strategy: str = "keyed_state", state_partitions: int | None = None) -> StreamingQuery:
+                     strategy: str = "ledger_join", state_partitions: int | None = None) -> StreamingQuery:
     """Start one-vote-per-voter on the vote stream, with either strategy."""
     if strategy not in STRATEGIES:
         raise ValueError(f"strategy must be one of {STRATEGIES}")

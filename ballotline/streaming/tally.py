@@ -148,3 +148,23 @@ def final_gender_counts(spark: SparkSession, out: TallyOutputs) -> DataFrame:
     """Latest published count per (candidate_id, candidate_name, party, voter_gender)."""
     updates = parse_updates(changelog(spark, out.by_gender), schemas.GENDER_TALLY_SCHEMA)
     return latest_per_group(updates, schemas.GENDER_TALLY_KEYS)
+
+
+def start_tally_over_rows(spark: SparkSession, rows_folder: str, schema, out: TallyOutputs,
+                          available_now: bool = True, interval: str | None = None,
+                          state_partitions: int | None = TALLY_STATE_PARTITIONS) -> StreamingQuery:
+    """The per-candidate tally over a committed table of typed vote rows, read as a stream.
+
+    Used to chain one-vote-per-voter and the tally: the accepted rows are
+    committed per micro-batch by the first job, and this query counts them.
+    """
+    session.configure(spark)
+    rows = spark.readStream.schema(schema).option("ignoreMissingFiles", "true").parquet(rows_folder)
+    agg = tally.votes_per_candidate(rows)
+    writer = (agg.writeStream.outputMode("update")
+              .option("checkpointLocation", f"{out.checkpoints}/per_candidate")
+              .foreachBatch(_changelog_writer(out.per_candidate)))
+    trig = trigger_options(available_now, interval)
+    if trig:
+        writer = writer.trigger(**trig)
+    return start_with_state_partitions(spark, writer, state_partitions)
