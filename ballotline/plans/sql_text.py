@@ -1,4 +1,4 @@
-"""DuckDB building blocks shared by the reference SQL of the plans.
+"""DuckDB building blocks shared by the SQL statements that check the plans.
 
 They state the decoding rules in plain SQL so each job can be checked against
 an independent engine.  ``{col}`` is the BLOB column to decode.

@@ -1,4 +1,4 @@
-"""Each batch job against its reference SQL, run by DuckDB on the same tables."""
+"""Each batch job against the SQL that states its result, run by DuckDB on the same tables."""
 
 from __future__ import annotations
 
