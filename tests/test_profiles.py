@@ -5,6 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import pytest
+from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from ballotline import schemas
@@ -147,3 +148,30 @@ def test_snapshot_survives_restart(spark, tmp_path):
     changed = candidates_df(spark, [("A0", "New", 1, "x", "P", "u")])
     again = CandidateSnapshot.take_once(changed, folder)
     assert first.rows == again.rows and again.count == 3
+
+
+fetch_strategy = st.lists(st.tuples(st.sampled_from(["p", "q", "r", None]), st.integers(0, 5)),
+                          min_size=1, max_size=12)
+
+
+@settings(max_examples=6, deadline=None)
+@given(fetch_strategy)
+def test_key_check_matches_brute_force(spark, fetches):
+    rows = [profile(i + 1, t, "voter", 200, person(uid)) for i, (uid, t) in enumerate(fetches)]
+    flat = profiles.flatten_voters(profiles_df(spark, rows))
+    stored = spark.createDataFrame([("r",)], "voter_id string")
+    got = {r.fetch_id: r.reason for r in
+           constraints.key_check(flat.repartition(3), "voter_id", ["fetched_at", "fetch_id"], stored, "fetch_id").collect()}
+    want, seen = {}, set()
+    for i, (uid, t) in sorted(enumerate(fetches), key=lambda x: (x[1][1], x[0] + 1)):
+        fid = i + 1
+        if uid is None:
+            want[fid] = "null_id"
+        elif uid == "r":
+            want[fid] = "already_stored"
+        elif uid in seen:
+            want[fid] = "repeated"
+        else:
+            want[fid] = None
+            seen.add(uid)
+    assert got == want
