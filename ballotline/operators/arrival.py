@@ -16,12 +16,21 @@ from ballotline import schemas
 POSITION = schemas.ARRIVAL_ORDER
 
 
-def _bucket_of(ts_micros, bounds: list[int]):
-    """Index of the bucket holding ``ts_micros`` among sorted edges."""
+def _with_bucket(records: DataFrame, bounds: list[float]) -> DataFrame:
+    """Add ``__bucket``, the index of the arrival bucket holding ``__ts``.
+
+    Spark ML's Bucketizer finds the bucket by binary search over the edges,
+    inside the JVM, so the cost per row stays logarithmic in the bucket count.
+    Microsecond timestamps are exact as doubles (below 2**53).
+    """
     if not bounds:
-        return F.lit(0)
-    edges = F.array(*[F.lit(int(b)) for b in bounds])
-    return F.size(F.filter(edges, lambda e: e <= ts_micros))
+        return records.withColumn("__bucket", F.lit(0.0))
+    from pyspark.ml.feature import Bucketizer
+
+    splits = [float("-inf")] + [float(b) for b in bounds] + [float("inf")]
+    with_double = records.withColumn("__ts_double", F.col("__ts").cast("double"))
+    bucketizer = Bucketizer(splits=splits, inputCol="__ts_double", outputCol="__bucket")
+    return bucketizer.transform(with_double).drop("__ts_double")
 
 
 def late_rows(decoded: DataFrame, carry: list[str], delay_seconds: int = 60,
@@ -43,7 +52,7 @@ def late_rows(decoded: DataFrame, carry: list[str], delay_seconds: int = 60,
     n = buckets or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     probs = [i / n for i in range(1, n)]
     bounds = sorted(set(records.approxQuantile("__ts", probs, 1.0 / (4 * n)))) if n > 1 else []
-    records = records.withColumn("__bucket", _bucket_of(F.col("__ts"), bounds))
+    records = _with_bucket(records, bounds)
 
     # Prefix maximum over the bucket maxima: at most n rows.
     per_bucket = records.groupBy("__bucket").agg(F.max("voting_time").alias("__bucket_max"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ballotline import session
+
 
 def global_row_number(df: DataFrame, order: list[str], name: str = "row_number") -> DataFrame:
     """Number rows 1..n by ``order`` across the whole DataFrame.
@@ -16,6 +18,7 @@ def global_row_number(df: DataFrame, order: list[str], name: str = "row_number")
     ranged = df.repartitionByRange(*[F.col(c) for c in order]).withColumn("__pid", F.spark_partition_id())
     # Partition ids must stay fixed between counting and numbering: write the
     # ranged rows to the shared checkpoint folder once.
+    session.checkpoint_root(df.sparkSession)
     ranged = ranged.checkpoint(eager=True)
     counts = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select("__pid", (F.sum("__n").over(Window.orderBy("__pid")) - F.col("__n")).alias("__base"))
