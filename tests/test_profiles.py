@@ -175,3 +175,20 @@ def test_key_check_matches_brute_force(spark, fetches):
             want[fid] = None
             seen.add(uid)
     assert got == want
+
+
+def test_stream_registration_across_batches(spark, tmp_path):
+    landed = str(tmp_path / "fetches")
+    first = [profile(1, 1, "voter", 200, person("p1")), profile(2, 2, "voter", 200, person("p2"))]
+    second = [profile(3, 3, "voter", 200, person("p1")),          # accepted in the first batch
+              profile(4, 4, "voter", 200, person("p3")), profile(5, 5, "voter", 503, None)]
+    profiles_df(spark, first).coalesce(1).write.parquet(f"{landed}/portion=0")
+    out = reg.RegistrationOutputs.under(str(tmp_path / "out"), None)
+    reg.run_registration_stream(spark, landed, out)
+    profiles_df(spark, second).coalesce(1).write.parquet(f"{landed}/portion=1")
+    reg.run_registration_stream(spark, landed, out)
+    accepted = sorted(r.voter_id for r in out.voters.read(spark).collect())
+    assert accepted == ["p1", "p2", "p3"]
+    rejects = {r.fetch_id: r.reason for r in out.rejects.read(spark).collect()}
+    assert rejects == {3: "already_stored", 5: "status"}
+    assert spark.read.parquet(out.topic.folder).count() == 3
