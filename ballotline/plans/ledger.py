@@ -43,7 +43,7 @@ def ledger_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 LEDGER_ORPHANS_SQL = """
-SELECT l.candidate_id, l.voter_id, l.voting_time, l.vote,
+SELECT l.candidate_id, l.voter_id, timezone('UTC', l.voting_time) AS voting_time, l.vote,
        l.voter_id IS NULL OR l.voter_id NOT IN (SELECT voter_id FROM registered_voters) AS unknown_voter,
        l.candidate_id IS NULL OR l.candidate_id NOT IN (SELECT candidate_id FROM candidates) AS unknown_candidate
 FROM ledger_votes AS l

@@ -50,7 +50,7 @@ def read_vote_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 READ_VOTE_STREAM_SQL = f"""
 SELECT {UTF8_TEXT.format(col="key")} AS key, {UTF8_TEXT.format(col="value")} AS value,
-       topic, "partition", "offset", "timestamp"
+       topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp"
 FROM vote_messages
 """
 

@@ -23,7 +23,7 @@ def successful_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 SUCCESSFUL_RESPONSES_SQL = """
-SELECT fetch_id, fetched_at, purpose, status, CAST(len(results) AS INTEGER) AS n_results
+SELECT fetch_id, timezone('UTC', fetched_at) AS fetched_at, purpose, status, CAST(len(results) AS INTEGER) AS n_results
 FROM profile_responses WHERE status = 200
 """
 
@@ -35,7 +35,7 @@ def failed_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 FAILED_RESPONSES_SQL = """
-SELECT fetch_id, fetched_at, purpose, status FROM profile_responses WHERE status <> 200
+SELECT fetch_id, timezone('UTC', fetched_at) AS fetched_at, purpose, status FROM profile_responses WHERE status <> 200
 """
 
 
@@ -96,7 +96,7 @@ def flatten_voters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 FLATTEN_VOTERS_SQL = f"""
-SELECT fetch_id, fetched_at, results[1].login.uuid AS voter_id,
+SELECT fetch_id, timezone('UTC', fetched_at) AS fetched_at, results[1].login.uuid AS voter_id,
        results[1].name.first || ' ' || results[1].name.last AS voter_name,
        results[1].dob.age AS voter_age, results[1].gender AS voter_gender,
        results[1].email AS email, results[1].phone AS phone,

@@ -64,7 +64,7 @@ def decode_select(fields: list[tuple[str, str]], source: str, keep: list[str]) -
         expr = {"text": text_member, "int": int_member, "time": time_member}[kind](txt, name)
         cols.append(f"CASE WHEN {is_object(txt)} THEN {expr} END AS {name}")
     bad = " OR ".join(misfit(txt, n, k) for n, k in fields) or "false"
-    keep_sql = ", ".join(f'"{k}"' for k in keep)
+    keep_sql = ", ".join(f'timezone(\'UTC\', "{k}") AS "{k}"' if k == "timestamp" else f'"{k}"' for k in keep)
     return (
         f"SELECT {keep_sql}, txt AS value_text, {', '.join(cols)}, "
         f"(CASE WHEN txt IS NULL THEN false WHEN NOT {is_object(txt)} THEN true ELSE ({bad}) END) AS corrupt, "

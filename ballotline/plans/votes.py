@@ -53,11 +53,6 @@ def schemaless_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.select("partition", "offset", F.try_parse_json("value").alias("doc"))
 
 
-def read_votes_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The vote topic with key and value bytes as text (batch form)."""
-    return text_records(table(spark, tables_dir, "vote_messages"))
-
-
 def votes_per_candidate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sum of vote weights per (candidate_id, candidate_name, party) over all messages."""
     votes = decoded_votes(spark, tables_dir, schemas.CANDIDATE_TALLY_KEYS + ["vote"], keep=[])
@@ -224,7 +219,7 @@ def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 DUPLICATE_DELIVERIES_SQL = f"""
 SELECT {UTF8_TEXT.format(col="key")} AS key_text, {UTF8_TEXT.format(col="value")} AS value_text,
        COUNT(*) AS copies, COUNT(DISTINCT ("partition", "offset")) AS records,
-       min("timestamp") AS first_timestamp, max("timestamp") AS last_timestamp
+       timezone('UTC', min("timestamp")) AS first_timestamp, timezone('UTC', max("timestamp")) AS last_timestamp
 FROM vote_messages
 GROUP BY key, value
 HAVING COUNT(*) >= 2

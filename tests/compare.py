@@ -12,9 +12,10 @@ import os
 import duckdb
 
 
-def duck(tables_dir: str):
+def duck(tables_dir: str, time_zone: str = "UTC"):
+    """DuckDB with a view per table; ``time_zone`` must not change any result."""
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"SET TimeZone = '{time_zone}'")
     for path in glob.glob(os.path.join(tables_dir, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
@@ -26,7 +27,8 @@ def _norm(v):
         return None
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+            # Every statement returns zone-less UTC timestamps; a zoned value is a mistake.
+            return ("zoned", v.isoformat())
         return ("ts", v.isoformat())
     if isinstance(v, bool):
         return v
@@ -54,9 +56,9 @@ def rows_of_duck(con, sql):
     return sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=_key)
 
 
-def assert_same(df, tables_dir, sql, json_cols=()):
+def assert_same(df, tables_dir, sql, json_cols=(), time_zone: str = "UTC"):
     """Assert the Spark DataFrame and the SQL give the same multiset of rows."""
-    con = duck(tables_dir)
+    con = duck(tables_dir, time_zone)
     got = df.collect()
     want = con.execute(sql).fetchall()
     names = df.columns

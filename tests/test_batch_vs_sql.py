@@ -50,5 +50,6 @@ def test_job_matches_sql_sf001(spark, sf01, module, name, json_cols):
 
 @pytest.mark.parametrize("module,name,json_cols", JOBS, ids=[j[1] for j in JOBS])
 def test_job_matches_sql_odd(spark, odd_dir, module, name, json_cols):
+    # The SQL must not depend on DuckDB's session zone either.
     df = getattr(module, name)(spark, odd_dir)
-    assert_same(df, odd_dir, getattr(module, name.upper() + "_SQL"), json_cols)
+    assert_same(df, odd_dir, getattr(module, name.upper() + "_SQL"), json_cols, time_zone="America/New_York")
