@@ -17,6 +17,23 @@ from ballotline.functions.text import utf8_text
 COORDINATES = ["partition", "offset", "timestamp"]
 
 
+def spread_for_parsing(records: DataFrame) -> DataFrame:
+    """Spread a batch input over the cluster before the JSON parse when it
+    arrives in fewer splits than there are cores.
+
+    Parsing is the costly step; a topic landed as a few large, unsplittable
+    files would otherwise be parsed by a few tasks.  The round-robin
+    exchange moves raw bytes once.  Inputs already split more finely than
+    the cluster's parallelism, and streams, are left as they are.
+    """
+    if records.isStreaming:
+        return records
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() >= cores:
+        return records
+    return records.repartition(cores)
+
+
 def decode_records(records: DataFrame, fields: list[str], keep: list[str] | None = None) -> DataFrame:
     """Parse each record's value into ``fields``, keeping the ``keep`` columns.
 
@@ -24,6 +41,7 @@ def decode_records(records: DataFrame, fields: list[str], keep: list[str] | None
     fields a query needs: the parser then skips the other members.
     """
     keep = list(COORDINATES if keep is None else keep)
+    records = spread_for_parsing(records.select(*dict.fromkeys(keep + ["value"])))
     text = records.select(*keep, utf8_text(F.col("value")).alias("value_text"))
     out = with_members(text, "value_text", fields, keep + ["value_text"])
     return out.withColumn("value_is_null", F.col("value_text").isNull())
