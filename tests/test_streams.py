@@ -214,3 +214,26 @@ def test_strategies_agree_across_batches_and_restart(spark, tmp_path):
     assert acc == [("a", 0), ("b", 1), ("c", 5), ("d", 7), ("e", 9)]
     assert len(acc) + len(rej) == len(voters) + 1
     assert (4, "stored", "already_stored") in rej and (5, "c", "repeat") in rej and (3, "", "no_voter") in rej
+
+
+def test_record_votes_survives_a_crash_mid_batch(spark, tmp_path):
+    topic = str(tmp_path / "voters")
+    _voter_records(spark, ["a", "b", "a", "c"]).coalesce(1).write.parquet(f"{topic}/portion=0")
+    out = record.outputs_under(str(tmp_path / "out"), None)
+    calls = {"n": 0}
+
+    def failing_clock():
+        # Fails once, after the rejects are committed and before the ledger is.
+        calls["n"] += 1
+        if calls["n"] == 1:
+            raise RuntimeError("made-up failure for the test")
+        return dt.datetime(2026, 11, 3, 12, 0, 0, tzinfo=dt.timezone.utc)
+
+    with pytest.raises(Exception):
+        record.run_recording(spark, TopicSource(path=topic), candidates_df(spark), out, clock=failing_clock)
+    assert out.rejects.read(spark).count() == 1          # committed before the failure
+    assert out.ledger.added_rows(spark).count() == 0
+    record.run_recording(spark, TopicSource(path=topic), candidates_df(spark), out, clock=failing_clock)
+    assert sorted(r.voter_id for r in out.ledger.added_rows(spark).collect()) == ["a", "b", "c"]
+    assert out.rejects.read(spark).count() == 1
+    assert spark.read.parquet(out.votes.folder).count() == 3
