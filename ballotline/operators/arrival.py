@@ -34,14 +34,15 @@ def _with_bucket(records: DataFrame, bounds: list[float]) -> DataFrame:
 
 
 def late_rows(decoded: DataFrame, carry: list[str], delay_seconds: int = 60,
-              buckets: int | None = None) -> DataFrame:
+              buckets: int | None = None, before=None) -> DataFrame:
     """Rows whose voting_time is more than ``delay_seconds`` behind the largest
     voting_time of all rows before them in arrival order.
 
     ``decoded`` needs the arrival columns, voting_time and ``carry``.  Output:
     ``carry``, voting_time and lag_seconds, one row per late row with copies of
     one record repeated.  NULL voting times are never late and do not move the
-    maximum.
+    maximum.  ``before`` is the largest voting_time of rows that arrived
+    before all of ``decoded`` (earlier micro-batches), if any.
     """
     spark = decoded.sparkSession
     cols = list(dict.fromkeys(POSITION + carry + ["voting_time"]))
@@ -64,6 +65,8 @@ def late_rows(decoded: DataFrame, carry: list[str], delay_seconds: int = 60,
     ranked = (records.join(F.broadcast(prefix), "__bucket", "left")
               .withColumn("__within", F.max("voting_time").over(within_w)))
     max_before = F.greatest(F.col("__before_bucket"), F.col("__within"))
+    if before is not None:
+        max_before = F.greatest(max_before, F.lit(before).cast("timestamp"))
     lag = (F.unix_micros(max_before) - F.unix_micros("voting_time")).cast("bigint")
     late = ranked.where(F.col("voting_time").isNotNull() & max_before.isNotNull()
                         & (lag > F.lit(delay_seconds * 1_000_000)))

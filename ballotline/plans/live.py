@@ -123,6 +123,16 @@ def stream_malformed_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_committed(spark, f"{work}/quarantine", QUARANTINE_SCHEMA).drop("batch_id")
 
 
+def stream_late_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late votes flagged per micro-batch as the vote stream arrives."""
+    from ballotline.streaming import late
+
+    session.configure(spark)
+    out = late.LateOutputs.under(session.fresh_work_dir(spark, "stream_late_votes"))
+    await_all([late.start_late_votes(spark, vote_topic(tables_dir), out)])
+    return out.late.read(spark).drop("batch_id")
+
+
 def stream_approx_distinct_voters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running distinct-voter estimates per candidate id; the last one published per group."""
     session.configure(spark)

@@ -237,3 +237,15 @@ def test_record_votes_survives_a_crash_mid_batch(spark, tmp_path):
     assert sorted(r.voter_id for r in out.ledger.added_rows(spark).collect()) == ["a", "b", "c"]
     assert out.rejects.read(spark).count() == 1
     assert spark.read.parquet(out.votes.folder).count() == 3
+
+
+def test_late_votes_across_batches(spark, tmp_path):
+    from ballotline.streaming import late
+
+    topic = str(tmp_path / "topic")
+    _land_golden(spark, topic)
+    out = late.LateOutputs.under(str(tmp_path / "late"))
+    await_all([late.start_late_votes(spark, TopicSource(path=topic, max_files_per_trigger=1), out)])
+    rows = [(r.voter_id, r.lag_seconds, r.batch_id) for r in out.late.read(spark).collect()]
+    # V5 votes at 09:00 after 10:20 was seen two batches earlier.
+    assert rows == [("V5", 4800, 3)]
