@@ -1,13 +1,15 @@
 """Command-line entry points, one per job; sources and sinks are parameters.
 
-    spark-submit -m ballotline register --fetches F --stored-voters V --out ROOT [--stream]
+    python -m ballotline register --fetches F --stored-voters V --out ROOT [--stream]
     python -m ballotline record --voter-topic T [--voter-topic T2] --candidates C --stored-ledger L --out ROOT
     python -m ballotline tally --vote-topic T --out ROOT [--kafka-servers S] [--interval 10s]
     python -m ballotline index --changelog CHANGELOG_FOLDER --out ROOT [--no-ids] [--endpoint URL]
     python -m ballotline query NAME --tables DIR --output PATH
 
 Without ``--interval`` a streaming job processes what is retained and stops;
-with it, the job keeps running on that trigger until stopped.
+with it, the job keeps running on that trigger until stopped.  On a cluster,
+submit ``ballotline/__main__.py`` with ``spark-submit`` and ship the package
+with ``--py-files``.
 """
 
 from __future__ import annotations
