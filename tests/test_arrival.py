@@ -99,3 +99,28 @@ def test_first_vote_wins_properties(spark, rows):
             if voter and voter != "c":
                 firsts[voter] = min(firsts.get(voter, (ts, p, o)), (ts, p, o))
         assert {r.voter_id: (r.partition, r.offset) for r in acc} == {v: (p, o) for v, (ts, p, o) in firsts.items()}
+
+
+late_strategy = st.lists(
+    st.tuples(st.integers(0, 30), st.integers(0, 2), st.one_of(st.none(), st.integers(-300, 300)), st.booleans()),
+    min_size=1, max_size=30)
+
+
+@settings(max_examples=8, deadline=None)
+@given(late_strategy, st.integers(1, 6))
+def test_late_votes_property(spark, rows, buckets):
+    recs, values = [], []
+    for i, (t, part, shift, twice) in enumerate(rows):
+        ts = BASE + dt.timedelta(seconds=t)
+        vt = None if shift is None else (ts + dt.timedelta(seconds=shift)).replace(microsecond=0)
+        text = vt.strftime("%Y-%m-%d %H:%M:%S") if vt else None
+        r = record(vote_value(f"V{i}", "male", "C0", text), i, t, partition=part)
+        recs.append(r)
+        values.append((ts.replace(tzinfo=None), part, i, vt.replace(tzinfo=None) if vt else None))
+        if twice:
+            recs.append(r)
+    decoded = decode_votes(records_df(spark, recs), ["voter_id", "candidate_id", "voting_time"])
+    got = {}
+    for r in arrival.late_rows(decoded, ["voter_id", "candidate_id"], buckets=buckets).collect():
+        got[(r.partition, r.offset)] = r.lag_seconds
+    assert got == _late_brute(values)
