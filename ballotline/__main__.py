@@ -28,8 +28,13 @@ from ballotline.streaming.ledger import CommittedTable
 from ballotline.streaming.runner import await_all
 
 
+_UI = {"enabled": False}
+
+
 def _spark() -> SparkSession:
-    return session.configure(SparkSession.builder.appName("ballotline").getOrCreate())
+    """The job's session; the web UI stays off unless ``--ui`` is given."""
+    builder = SparkSession.builder.appName("ballotline").config("spark.ui.enabled", str(_UI["enabled"]).lower())
+    return session.configure(builder.getOrCreate())
 
 
 def _topic(path: str, name: str, servers: str | None) -> TopicSource:
@@ -100,6 +105,7 @@ def cmd_query(a) -> None:
 def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(prog="ballotline", description=__doc__,
                                 formatter_class=argparse.RawDescriptionHelpFormatter)
+    p.add_argument("--ui", action="store_true", help="start Spark's web UI for this job")
     sub = p.add_subparsers(dest="job", required=True)
 
     r = sub.add_parser("register", help="register voters from landed profile fetches")
@@ -142,6 +148,7 @@ def main(argv: list[str] | None = None) -> None:
     q.set_defaults(run=cmd_query)
 
     args = p.parse_args(argv)
+    _UI["enabled"] = args.ui
     args.run(args)
 
 
