@@ -13,7 +13,8 @@ from ballotline.operators.decode import quarantine
 from ballotline.plans.common import decoded_votes, table
 from ballotline.functions.text import utf8_text
 from ballotline.plans.sql_text import DECODED_VOTES, UTF8_TEXT
-from ballotline.sinks.tables import write_table
+from ballotline.sinks.tables import read_committed, write_table
+from ballotline.sinks.topics import TopicSink, publish
 from ballotline.sources.topics import text_records
 
 VOTE_COLUMNS = schemas.VOTE_FIELDS
@@ -114,14 +115,22 @@ GROUP BY candidate_id, candidate_name, party, voter_gender
 """
 
 
+def _published(spark: SparkSession, messages: DataFrame, topic: str) -> DataFrame:
+    """Publish unkeyed messages to a fresh folder topic and read back their values."""
+    sink = TopicSink(topic, folder=session.fresh_work_dir(spark, topic) + "/topic")
+    publish(messages, sink, 0)
+    published = read_committed(spark, sink.folder, schemas.RECORD_SCHEMA)
+    return published.where(F.col("key").isNull()).select(F.col("value").cast("string").alias("value"))
+
+
 def tally_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Final per-candidate totals as unkeyed JSON, NULL members left out."""
-    return tally.tally_message(votes_per_candidate(spark, tables_dir))
+    """Final per-candidate totals published as unkeyed JSON to votes_per_candidate, NULL members left out."""
+    return _published(spark, tally.tally_message(votes_per_candidate(spark, tables_dir)), "votes_per_candidate")
 
 
 def gender_tally_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Final per-candidate-and-gender counts as unkeyed JSON, NULL members left out."""
-    return tally.tally_message(votes_by_gender(spark, tables_dir))
+    """Final per-candidate-and-gender counts published as unkeyed JSON to votes_by_gender, NULL members left out."""
+    return _published(spark, tally.tally_message(votes_by_gender(spark, tables_dir)), "votes_by_gender")
 
 
 FIRST_VOTE_COLUMNS = ["voter_id", "candidate_id", "candidate_name", "party", "voter_gender",
