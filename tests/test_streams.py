@@ -249,3 +249,23 @@ def test_late_votes_across_batches(spark, tmp_path):
     rows = [(r.voter_id, r.lag_seconds, r.batch_id) for r in out.late.read(spark).collect()]
     # V5 votes at 09:00 after 10:20 was seen two batches earlier.
     assert rows == [("V5", 4800, 3)]
+
+
+def test_committed_but_unpublished_batch_is_published_on_replay(spark, tmp_path):
+    import shutil
+
+    topic = str(tmp_path / "voters")
+    _voter_records(spark, ["a", "b"]).coalesce(1).write.parquet(f"{topic}/portion=0")
+    out = record.outputs_under(str(tmp_path / "out"), None)
+    record.run_recording(spark, TopicSource(path=topic), candidates_df(spark), out)
+    published = f"{out.votes.folder}/batch_id=0"
+    stored = sorted((r.voter_id, r.voting_time) for r in out.ledger.added_rows(spark).collect())
+    # As if the job stopped after committing the ledger batch and before publishing it.
+    shutil.rmtree(published)
+    batch = decode_voters(spark.read.parquet(f"{topic}/portion=0"), keep=record.RECORD_COORDINATES)
+    record.record_batch(batch, 0, CandidateSnapshot.take(candidates_df(spark)), out)
+    import json
+    msgs = [json.loads(r.value) for r in
+            spark.read.parquet(published).selectExpr("CAST(value AS STRING) AS value").collect()]
+    assert sorted(m["voter_id"] for m in msgs) == ["a", "b"]
+    assert sorted((r.voter_id, r.voting_time) for r in out.ledger.added_rows(spark).collect()) == stored
