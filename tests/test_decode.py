@@ -1,4 +1,8 @@
-"""Decoder edge cases on made-up messages."""
+"""Decoder edge cases on made-up messages.
+
+All messages here, including the malformed and corrupted ones, are invented
+for the tests.
+"""
 
 from __future__ import annotations
 
@@ -53,6 +57,7 @@ def test_quarantine_reasons(spark):
 
 
 def test_invalid_utf8_becomes_replacement_character(spark):
+    # Made-up bytes with a deliberately invalid UTF-8 byte.
     raw = b'{"voter_id": "V1", "voter_name": "Qu\xff"}'
     rows = text_records(records_df(spark, [record(raw, 0, 0, key="V1")])).collect()
     assert rows[0].value == raw.decode("utf-8", "replace")
