@@ -88,10 +88,6 @@ def reject_schema(columns: list[tuple[str, T.DataType]]) -> T.StructType:
     return T.StructType([T.StructField(n, t) for n, t in columns] + [T.StructField("reason", T.StringType())])
 
 
-def ledger_columns(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(c) for c in schemas.LEDGER_FIELDS])
-
-
 # Most distinct voters of one micro-batch broadcast to the ledger scan.  A
 # batch is bounded by its source's per-trigger limit; past this bound the
 # ledger ids are shuffled and joined instead.

@@ -48,14 +48,6 @@ def _key(row):
     return tuple((x is None, repr(x)) for x in row)
 
 
-def rows_of_spark(df):
-    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
-
-
-def rows_of_duck(con, sql):
-    return sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=_key)
-
-
 def assert_same(df, tables_dir, sql, json_cols=(), time_zone: str = "UTC"):
     """Assert the Spark DataFrame and the SQL give the same multiset of rows."""
     con = duck(tables_dir, time_zone)
