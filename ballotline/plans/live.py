@@ -14,12 +14,11 @@ from pyspark.sql import types as T
 from ballotline import schemas, session
 from ballotline.plans.sql_text import UTF8_TEXT
 from ballotline.plans.votes import DISTINCT_VOTERS_RSD, VOTES_BY_GENDER_SQL, VOTES_PER_CANDIDATE_SQL
-from ballotline.sinks.tables import commit_batch, read_committed
 from ballotline.sinks.topics import TopicSink
 from ballotline.sources.tables import table_path
 from ballotline.sources.topics import TopicSource, read_record_stream, text_records
 from ballotline.streaming import distinct, tally as live
-from ballotline.streaming.runner import await_all
+from ballotline.streaming.runner import await_all, start_parquet_append
 
 
 QUARANTINE_SCHEMA = T.StructType([
@@ -40,12 +39,8 @@ def read_vote_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     session.configure(spark)
     work = session.fresh_work_dir(spark, "read_vote_stream")
     stream = text_records(read_record_stream(spark, vote_topic(tables_dir)))
-    query = (stream.writeStream.option("checkpointLocation", f"{work}/checkpoint")
-             .foreachBatch(lambda df, bid: commit_batch(df, f"{work}/records", bid))
-             .trigger(availableNow=True).start())
-    await_all([query])
-    schema = stream.schema
-    return read_committed(spark, f"{work}/records", schema).drop("batch_id")
+    await_all([start_parquet_append(stream, f"{work}/records", f"{work}/checkpoint")])
+    return spark.read.schema(stream.schema).parquet(f"{work}/records")
 
 
 READ_VOTE_STREAM_SQL = f"""
@@ -120,7 +115,7 @@ def stream_malformed_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = session.fresh_work_dir(spark, "stream_malformed_votes")
     q = live.start_quarantine(spark, vote_topic(tables_dir), f"{work}/quarantine", f"{work}/checkpoint")
     await_all([q])
-    return read_committed(spark, f"{work}/quarantine", QUARANTINE_SCHEMA).drop("batch_id")
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{work}/quarantine")
 
 
 def stream_late_votes(spark: SparkSession, tables_dir: str) -> DataFrame:

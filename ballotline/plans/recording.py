@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from ballotline import schemas, session
 from ballotline.operators.enrich import CandidateSnapshot
 from ballotline.plans.common import table
-from ballotline.sinks.tables import commit_batch, read_committed
+from ballotline.sinks.tables import read_committed
 from ballotline.sources.tables import table_path
 from ballotline.sources.topics import TopicSource, read_record_stream
 from ballotline.operators.decode import decode_voters
 from ballotline.streaming import record
-from ballotline.streaming.runner import await_all
+from ballotline.streaming.runner import await_all, start_parquet_append
 
 
 def voter_topic(tables_dir: str) -> TopicSource:
@@ -97,8 +97,6 @@ def stream_enrich_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
     voters = decode_voters(read_record_stream(spark, voter_topic(tables_dir)))
     enriched = snapshot.enrich(voters.where(F.col("voter_id").isNotNull()))
     columns = ["partition", "offset"] + schemas.VOTER_FIELDS + schemas.CANDIDATE_FIELDS
-    q = (enriched.select(*columns).writeStream.option("checkpointLocation", f"{work}/checkpoint")
-         .foreachBatch(lambda df, bid: commit_batch(df, f"{work}/enriched", bid))
-         .trigger(availableNow=True).start())
-    await_all([q])
-    return spark.read.option("basePath", f"{work}/enriched").parquet(f"{work}/enriched").select(*columns)
+    selected = enriched.select(*columns)
+    await_all([start_parquet_append(selected, f"{work}/enriched", f"{work}/checkpoint")])
+    return spark.read.schema(selected.schema).parquet(f"{work}/enriched")

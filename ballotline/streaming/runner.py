@@ -66,3 +66,19 @@ def start_with_state_partitions(spark, writer, partitions: int | None, extra_con
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def start_parquet_append(stream, path: str, checkpoint: str, available_now: bool = True,
+                         interval: str | None = None):
+    """Append a stream to a Parquet table with Spark's file sink.
+
+    The sink records each committed micro-batch in the table's
+    ``_spark_metadata`` log (compacted periodically by Spark), and readers of
+    the folder see only committed files, so a replayed batch adds nothing.
+    """
+    writer = (stream.writeStream.format("parquet").outputMode("append")
+              .option("path", path).option("checkpointLocation", checkpoint))
+    trig = trigger_options(available_now, interval)
+    if trig:
+        writer = writer.trigger(**trig)
+    return writer.start()

@@ -26,10 +26,11 @@ from ballotline import schemas, session
 from ballotline.operators import tally
 from ballotline.operators.changelog import latest_per_group, parse_updates
 from ballotline.operators.decode import decode_votes, quarantine
-from ballotline.sinks.tables import commit_batch, read_committed
+from ballotline.sinks.tables import read_committed
 from ballotline.sinks.topics import TopicSink, publish
 from ballotline.sources.topics import TopicSource, read_record_stream
-from ballotline.streaming.runner import await_all, start_with_state_partitions, trigger_options
+from ballotline.streaming.runner import (await_all, start_parquet_append, start_with_state_partitions,
+                                        trigger_options)
 
 WATERMARK_DELAY = "1 minute"
 
@@ -110,20 +111,12 @@ def start_quarantine(spark: SparkSession, source: TopicSource, table: str, check
                      available_now: bool = True, interval: str | None = None) -> StreamingQuery:
     """Divert unreadable vote messages to a quarantine table as they arrive.
 
-    Each micro-batch is committed once under its batch id, so a replay adds
-    nothing.  The tally itself still counts such rows in the all-NULL group.
+    The quarantine is appended with Spark's file sink, exactly once per
+    micro-batch.  The tally itself still counts such rows in the all-NULL group.
     """
     records = read_record_stream(spark, source)
     bad = quarantine(decode_votes(records), ["partition", "offset", "timestamp"])
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        commit_batch(batch, table, batch_id)
-
-    writer = bad.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-    trig = trigger_options(available_now, interval)
-    if trig:
-        writer = writer.trigger(**trig)
-    return writer.start()
+    return start_parquet_append(bad, table, checkpoint, available_now, interval)
 
 
 def run_tally(spark: SparkSession, source: TopicSource, out: TallyOutputs,
