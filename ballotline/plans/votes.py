@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -163,10 +164,15 @@ GROUP BY candidate_id, candidate_name, party
 
 def rejected_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message one-vote-per-voter refuses, each copy counted, with the reason."""
-    votes = decoded_votes(spark, tables_dir, ["voter_id", "candidate_id"])
-    cols = ["partition", "offset", "voter_id", "candidate_id"]
-    rejected = first_vote.rejected_votes(votes, _stored_voters(spark, tables_dir), cols)
-    path = write_table(rejected, session.fresh_work_dir(spark, "rejected_votes") + "/rejected")
+    # The narrow decoded rows feed both the per-voter summary and the rows
+    # joined back to it; keep them for the one write instead of parsing twice.
+    votes = decoded_votes(spark, tables_dir, ["voter_id", "candidate_id"]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        cols = ["partition", "offset", "voter_id", "candidate_id"]
+        rejected = first_vote.rejected_votes(votes, _stored_voters(spark, tables_dir), cols)
+        path = write_table(rejected, session.fresh_work_dir(spark, "rejected_votes") + "/rejected")
+    finally:
+        votes.unpersist()
     return spark.read.parquet(path)
 
 
