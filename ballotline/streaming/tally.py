@@ -38,6 +38,10 @@ WATERMARK_DELAY = "1 minute"
 # gender) group, a few dozen rows whatever the number of votes.
 TALLY_STATE_PARTITIONS = 4
 
+# The watermark evicts nothing (voting_time is not a grouping key), so a
+# micro-batch without new data could publish nothing; do not run one.
+_TALLY_CONF = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 # What the two tallies read from each message.
 TALLY_FIELDS = schemas.GENDER_TALLY_KEYS + ["voting_time", "vote"]
 
@@ -103,7 +107,7 @@ def start_tally(spark: SparkSession, source: TopicSource, out: TallyOutputs,
         if trig:
             writer = writer.trigger(**trig)
         writer = writer.queryName(f"tally_{name}_{uuid.uuid4().hex[:8]}")
-        started.append(start_with_state_partitions(spark, writer, state_partitions))
+        started.append(start_with_state_partitions(spark, writer, state_partitions, _TALLY_CONF))
     return started
 
 
