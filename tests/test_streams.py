@@ -14,7 +14,7 @@ from ballotline.sinks.tables import commit_batch, read_committed
 from ballotline.sources.topics import TopicSource
 from ballotline.streaming import index, record, tally as live
 from ballotline.streaming.runner import await_all
-from tests.builders import candidates_df, record as rec, records_df, vote_value
+from tests.builders import BASE as BASE_TIME, candidates_df, record as rec, records_df, vote_value
 
 # The golden changelog: (batch input, per-candidate updates, per-gender updates).
 # Times are on 2024-01-01 UTC.  Every voter here is made up.
@@ -269,3 +269,51 @@ def test_committed_but_unpublished_batch_is_published_on_replay(spark, tmp_path)
             spark.read.parquet(published).selectExpr("CAST(value AS STRING) AS value").collect()]
     assert sorted(m["voter_id"] for m in msgs) == ["a", "b"]
     assert sorted((r.voter_id, r.voting_time) for r in out.ledger.added_rows(spark).collect()) == stored
+
+
+@pytest.mark.parametrize("seed,portions", [(1, 2), (2, 4), (3, 7)])
+def test_stream_equals_batch_for_any_split(spark, tmp_path, seed, portions):
+    """Random made-up vote topics, landed in time order as several files, one file per trigger."""
+    import random
+
+    from ballotline.operators import first_vote, tally as tally_ops
+    from ballotline.operators.decode import decode_votes
+
+    rnd = random.Random(seed)
+    rows = []
+    for i in range(120):
+        voter = f"V{rnd.randint(0, 40)}"
+        cand = rnd.choice(["C0", "C1", "C2", None])
+        t = rnd.uniform(0, 1000)
+        late = rnd.random() < 0.1
+        when = (BASE_TIME + dt.timedelta(seconds=t - (3600 if late else 0))).strftime("%Y-%m-%d %H:%M:%S")
+        value = "not json" if rnd.random() < 0.03 else vote_value(voter, rnd.choice(["female", "male"]), cand, when,
+                                                                   rnd.choice([1, 1, 1, 0]))
+        rows.append(rec(value, i, t, partition=i % 3, key=voter))
+    rows.sort(key=lambda r: (r[5], r[3], r[4]))
+    topic = str(tmp_path / "topic")
+    cuts = sorted(rnd.sample(range(1, len(rows)), portions - 1))
+    for n, (a, b) in enumerate(zip([0] + cuts, cuts + [len(rows)])):
+        records_df(spark, rows[a:b]).coalesce(1).write.parquet(f"{topic}/portion={n:02d}")
+    source = TopicSource(path=topic, max_files_per_trigger=1)
+
+    out = live.TallyOutputs.under(str(tmp_path / "tally"))
+    live.run_tally(spark, source, out)
+    batch = decode_votes(records_df(spark, rows))
+
+    def key(r):
+        return tuple((v is None, v) for v in r)
+
+    want = sorted((tuple(r) for r in tally_ops.votes_per_candidate(batch).collect()), key=key)
+    got = sorted((tuple(r) for r in live.final_candidate_totals(spark, out).select(
+        "candidate_id", "candidate_name", "party", "votes").collect()), key=key)
+    assert got == want
+
+    stored = spark.createDataFrame([("C0", "V0", dt.datetime(2024, 1, 1), 1)], schemas.LEDGER_SCHEMA)
+    fv = record.FirstVoteOutputs.under(str(tmp_path / "fv"), stored)
+    await_all([record.start_first_vote(spark, source, fv)])
+    cols = ["voter_id", "partition", "offset"]
+    want_fv = sorted(tuple(r) for r in first_vote.accepted_votes(batch, stored.select("voter_id"), cols)
+                     .select(*cols).collect())
+    got_fv = sorted(tuple(r) for r in fv.accepted.read(spark).select(*cols).collect())
+    assert got_fv == want_fv
