@@ -134,8 +134,7 @@ def gender_tally_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _published(spark, tally.tally_message(votes_by_gender(spark, tables_dir)), "votes_by_gender")
 
 
-FIRST_VOTE_COLUMNS = ["voter_id", "candidate_id", "candidate_name", "party", "voter_gender",
-                      "voting_time", "vote", "partition", "offset"]
+FIRST_VOTE_COLUMNS = schemas.FIRST_VOTE_COLUMNS
 
 
 def _stored_voters(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -116,5 +116,10 @@ GENDER_TALLY_SCHEMA = T.StructType([
 CANDIDATE_TALLY_KEYS = ["candidate_id", "candidate_name", "party"]
 GENDER_TALLY_KEYS = ["candidate_id", "candidate_name", "party", "voter_gender"]
 
+# Columns of an accepted first vote: the vote fields the tallies use, plus
+# the record coordinates.
+FIRST_VOTE_COLUMNS = ["voter_id", "candidate_id", "candidate_name", "party", "voter_gender",
+                      "voting_time", "vote", "partition", "offset"]
+
 # Arrival order of topic records.
 ARRIVAL_ORDER = ["timestamp", "partition", "offset"]

@@ -158,8 +158,7 @@ def outputs_under(root: str, stored_ledger: DataFrame | None) -> RecordingOutput
 
 # One vote per voter on the vote topic itself.
 
-FIRST_VOTE_COLUMNS = ["voter_id", "candidate_id", "candidate_name", "party", "voter_gender",
-                      "voting_time", "vote", "partition", "offset"]
+FIRST_VOTE_COLUMNS = schemas.FIRST_VOTE_COLUMNS
 ACCEPTED_VOTE_SCHEMA = T.StructType([
     T.StructField("voter_id", T.StringType()), T.StructField("candidate_id", T.StringType()),
     T.StructField("candidate_name", T.StringType()), T.StructField("party", T.StringType()),
