@@ -203,9 +203,17 @@ SELECT candidate_id, voter_id, voting_time, vote FROM ({DECODED_VOTES}) AS d
 
 def late_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages that arrive more than a minute behind the latest vote time seen before them."""
-    votes = decoded_votes(spark, tables_dir, ["voter_id", "candidate_id", "voting_time"])
-    late = arrival.late_rows(votes, ["voter_id", "candidate_id"], delay_seconds=60)
-    return late.select("partition", "offset", "voter_id", "candidate_id", "voting_time", "lag_seconds")
+    # The decoded rows feed the quantile pass and the main pass; keep them
+    # for the one write instead of parsing the topic twice.
+    votes = decoded_votes(spark, tables_dir, ["voter_id", "candidate_id", "voting_time"]).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        late = arrival.late_rows(votes, ["voter_id", "candidate_id"], delay_seconds=60)
+        late = late.select("partition", "offset", "voter_id", "candidate_id", "voting_time", "lag_seconds")
+        path = write_table(late, session.fresh_work_dir(spark, "late_votes") + "/late")
+    finally:
+        votes.unpersist()
+    return spark.read.parquet(path)
 
 
 LATE_VOTES_SQL = f"""
