@@ -12,7 +12,7 @@ from ballotline.sinks.tables import read_committed
 from ballotline.sources.tables import table_path
 from ballotline.sources.topics import TopicSource, read_record_stream
 from ballotline.operators.decode import decode_voters
-from ballotline.streaming import record
+from ballotline.streaming import first_vote, record
 from ballotline.streaming.runner import await_all, start_parquet_append
 
 
@@ -65,10 +65,10 @@ def rejected_voter_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_first_vote_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One vote per voter enforced on the vote stream, across micro-batches."""
     session.configure(spark)
-    out = record.FirstVoteOutputs.under(session.fresh_work_dir(spark, "stream_first_vote_wins"),
+    out = first_vote.FirstVoteOutputs.under(session.fresh_work_dir(spark, "stream_first_vote_wins"),
                                         table(spark, tables_dir, "ledger_votes"))
-    await_all([record.start_first_vote(spark, vote_topic(tables_dir), out)])
-    return out.accepted.read(spark).select(*record.FIRST_VOTE_COLUMNS)
+    await_all([first_vote.start_first_vote(spark, vote_topic(tables_dir), out)])
+    return out.accepted.read(spark).select(*first_vote.FIRST_VOTE_COLUMNS)
 
 
 def stream_tally_first_vote(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,8 +82,8 @@ def stream_tally_first_vote(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     session.configure(spark)
     root = session.fresh_work_dir(spark, "stream_tally_first_vote")
-    out = record.FirstVoteOutputs.under(root, table(spark, tables_dir, "ledger_votes"))
-    await_all([record.start_first_vote(spark, vote_topic(tables_dir), out)])
+    out = first_vote.FirstVoteOutputs.under(root, table(spark, tables_dir, "ledger_votes"))
+    await_all([first_vote.start_first_vote(spark, vote_topic(tables_dir), out)])
     tallies = live.TallyOutputs.under(root)
     await_all([live.start_tally_over_rows(spark, out.accepted.folder, out.accepted.schema, tallies)])
     return live.final_candidate_totals(spark, tallies)

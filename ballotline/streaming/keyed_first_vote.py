@@ -38,6 +38,20 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 POSITION = list(schemas.ARRIVAL_ORDER)
 STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# Coordinates every decoded record keeps.
+RECORD_COORDINATES = ["partition", "offset", "timestamp"]
+
+# How one vote per voter is enforced across micro-batches:
+#   "ledger_join"  -- each batch's voters are matched against the voter ids in
+#                     the ledger: JVM-only, partial aggregates, skew-safe; the
+#                     ledger's id column is scanned (not shuffled) per batch;
+#   "keyed_state"  -- each voter's status lives in a RocksDB state store; one
+#                     state lookup per voter, but one Python call per voter.
+STRATEGIES = ("ledger_join", "keyed_state")
+
+# Settings a keyed-state query starts with.
+KEYED_CONF = {"spark.sql.streaming.stateStore.providerClass": STATE_PROVIDER}
 _STATUS = T.StructType([T.StructField("status", T.StringType())])
 
 
@@ -94,3 +108,10 @@ def judged_rows(keyed: DataFrame, stored_voter_ids: DataFrame | None) -> DataFra
     return keyed.groupBy("voter_id").transformWithStateInPandas(
         statefulProcessor=FirstVoteProcessor(), outputStructType=out_schema,
         outputMode="Append", timeMode="None", initialState=initial)
+
+
+def judged_stream(decoded: DataFrame, stored: DataFrame | None, columns: list[str]) -> DataFrame:
+    """Rows with their reason from the keyed state; rows without a voter are 'no_voter'."""
+    keyed = decoded.where(F.col("voter_id").isNotNull()).select(*columns)
+    no_voter = decoded.where(F.col("voter_id").isNull()).select(*columns, F.lit("no_voter").alias("reason"))
+    return judged_rows(keyed, stored).unionByName(no_voter)

@@ -28,28 +28,17 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ballotline import schemas, session
-from ballotline.operators.decode import decode_voters, decode_votes
+from ballotline.operators.decode import decode_voters
 from ballotline.operators.enrich import CandidateSnapshot, stamp
 from ballotline.operators.first_vote import accepted_votes, rejected_votes
 from ballotline.sinks.tables import is_committed
 from ballotline.sinks.topics import TopicSink, json_value, publish
-from ballotline.sources.topics import TopicSource, read_record_stream, read_record_streams
+from ballotline.sources.topics import TopicSource, read_record_streams
 from ballotline.streaming.ledger import (CommittedTable, Ledger, batch_voters, reject_schema, restrict_to_batch,
                                         vote_record_schema)
-from ballotline.streaming.keyed_first_vote import STATE_PROVIDER, judged_rows
+from ballotline.streaming.keyed_first_vote import KEYED_CONF, RECORD_COORDINATES, STRATEGIES, judged_stream
 from ballotline.streaming.runner import await_all, start_with_state_partitions, trigger_options
 
-# How one vote per voter is enforced across micro-batches:
-#   "ledger_join"  -- each batch's voters are matched against the voter ids in
-#                     the ledger: JVM-only, partial aggregates, skew-safe; the
-#                     ledger's id column is scanned (not shuffled) per batch;
-#   "keyed_state"  -- each voter's status lives in a RocksDB state store; one
-#                     state lookup per voter, but one Python call per voter.
-STRATEGIES = ("ledger_join", "keyed_state")
-_KEYED_CONF = {"spark.sql.streaming.stateStore.providerClass": STATE_PROVIDER}
-
-RECORD_COORDINATES = ["partition", "offset", "timestamp"]
-
 VOTER_REJECTS = reject_schema([("partition", T.IntegerType()), ("offset", T.LongType()),
                                ("voter_id", T.StringType())])
 
@@ -113,13 +102,6 @@ def record_batch(batch: DataFrame, batch_id: int, snapshot: CandidateSnapshot, o
         publish(vote_messages(ledger.read_batch(spark, batch_id)), out.votes, batch_id)
 
 
-def _judged_stream(decoded: DataFrame, stored: DataFrame | None, columns: list[str]) -> DataFrame:
-    """Rows with their reason from the keyed state; rows without a voter are 'no_voter'."""
-    keyed = decoded.where(F.col("voter_id").isNotNull()).select(*columns)
-    no_voter = decoded.where(F.col("voter_id").isNull()).select(*columns, F.lit("no_voter").alias("reason"))
-    return judged_rows(keyed, stored).unionByName(no_voter)
-
-
 def start_recording(spark: SparkSession, voters: TopicSource | list[TopicSource], candidates: DataFrame, out: RecordingOutputs,
                     available_now: bool = True, interval: str | None = None,
                     clock: Callable[[], dt.datetime] = utc_now, strategy: str = "ledger_join",
@@ -133,13 +115,13 @@ def start_recording(spark: SparkSession, voters: TopicSource | list[TopicSource]
     records = decode_voters(read_record_streams(spark, voters), keep=RECORD_COORDINATES)
     judged = strategy == "keyed_state"
     if judged:
-        records = _judged_stream(records, out.ledger.stored, RECORD_COORDINATES + schemas.VOTER_FIELDS)
+        records = judged_stream(records, out.ledger.stored, RECORD_COORDINATES + schemas.VOTER_FIELDS)
     writer = (records.writeStream.option("checkpointLocation", out.checkpoint)
               .foreachBatch(lambda df, bid: record_batch(df, bid, snapshot, out, clock, judged)))
     trig = trigger_options(available_now, interval)
     if trig:
         writer = writer.trigger(**trig)
-    return start_with_state_partitions(spark, writer, state_partitions, _KEYED_CONF if judged else None)
+    return start_with_state_partitions(spark, writer, state_partitions, KEYED_CONF if judged else None)
 
 
 def run_recording(spark: SparkSession, voters: TopicSource | list[TopicSource], candidates: DataFrame, out: RecordingOutputs,
@@ -154,96 +136,3 @@ def outputs_under(root: str, stored_ledger: DataFrame | None) -> RecordingOutput
         rejects=CommittedTable(f"{root}/rejected_voters", VOTER_REJECTS),
         checkpoint=f"{root}/checkpoints/record_votes",
     )
-
-
-# One vote per voter on the vote topic itself.
-
-FIRST_VOTE_COLUMNS = schemas.FIRST_VOTE_COLUMNS
-ACCEPTED_VOTE_SCHEMA = T.StructType([
-    T.StructField("voter_id", T.StringType()), T.StructField("candidate_id", T.StringType()),
-    T.StructField("candidate_name", T.StringType()), T.StructField("party", T.StringType()),
-    T.StructField("voter_gender", T.StringType()), T.StructField("voting_time", T.TimestampType()),
-    T.StructField("vote", T.IntegerType()), T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()),
-])
-VOTE_REJECTS = reject_schema([("partition", T.IntegerType()), ("offset", T.LongType()),
-                              ("voter_id", T.StringType()), ("candidate_id", T.StringType())])
-
-
-@dataclass(frozen=True)
-class FirstVoteOutputs:
-    stored: DataFrame | None
-    accepted: CommittedTable
-    rejects: CommittedTable
-    checkpoint: str
-
-    @staticmethod
-    def under(root: str, stored: DataFrame | None) -> "FirstVoteOutputs":
-        return FirstVoteOutputs(stored, CommittedTable(f"{root}/accepted", ACCEPTED_VOTE_SCHEMA),
-                                CommittedTable(f"{root}/rejected", VOTE_REJECTS), f"{root}/checkpoint")
-
-    def voter_ids(self, spark: SparkSession, below_batch: int) -> DataFrame:
-        ids = self.accepted.read(spark, below_batch).select("voter_id")
-        if self.stored is not None:
-            ids = self.stored.select("voter_id").unionByName(ids)
-        return ids
-
-
-def first_vote_batch(batch: DataFrame, batch_id: int, out: FirstVoteOutputs) -> None:
-    """Accept each voter's earliest message in the batch unless the voter
-    already holds a vote; commit rejects, then accepted rows; safe to replay."""
-    spark = batch.sparkSession
-    if out.accepted.has(spark, batch_id):
-        return
-    batch = batch.persist()
-    voters = None
-    try:
-        voters = batch_voters(batch)
-        held = restrict_to_batch(out.voter_ids(spark, batch_id), voters)
-        stored = None if out.stored is None else restrict_to_batch(out.stored.select("voter_id"), voters)
-        earlier = restrict_to_batch(out.accepted.read(spark, batch_id).select("voter_id"), voters)
-        out.rejects.commit(rejected_votes(batch, stored, ["partition", "offset", "voter_id", "candidate_id"], earlier),
-                           batch_id)
-        out.accepted.commit(accepted_votes(batch, held, FIRST_VOTE_COLUMNS), batch_id)
-    finally:
-        if voters is not None:
-            voters.unpersist()
-        batch.unpersist()
-
-
-def judged_first_vote_batch(batch: DataFrame, batch_id: int, out: FirstVoteOutputs) -> None:
-    """Commit a batch already judged by the keyed state: rejects, then accepted rows."""
-    spark = batch.sparkSession
-    if out.accepted.has(spark, batch_id):
-        return
-    batch = batch.persist()
-    try:
-        out.rejects.commit(batch.where(F.col("reason").isNotNull()), batch_id)
-        out.accepted.commit(batch.where(F.col("reason").isNull()), batch_id)
-    finally:
-        batch.unpersist()
-
-
-def start_first_vote(spark: SparkSession, votes: TopicSource, out: FirstVoteOutputs,
-                     available_now: bool = True, interval: str | None = None,
-                     strategy: str = "ledger_join", state_partitions: int | None = None) -> StreamingQuery:
-    """Start one-vote-per-voter on the vote stream, with either strategy."""
-    if strategy not in STRATEGIES:
-        raise ValueError(f"strategy must be one of {STRATEGIES}")
-    session.configure(spark)
-    out.accepted.create_if_absent(spark)
-    decoded = decode_votes(read_record_stream(spark, votes),
-                           ["voter_id", "candidate_id", "candidate_name", "party", "voter_gender", "voting_time", "vote"],
-                           keep=RECORD_COORDINATES)
-    judged = strategy == "keyed_state"
-    if judged:
-        stream = _judged_stream(decoded, out.stored, RECORD_COORDINATES + FIRST_VOTE_COLUMNS[:-2])
-        sink = judged_first_vote_batch
-    else:
-        stream, sink = decoded, first_vote_batch
-    writer = (stream.writeStream.option("checkpointLocation", out.checkpoint)
-              .foreachBatch(lambda df, bid: sink(df, bid, out)))
-    trig = trigger_options(available_now, interval)
-    if trig:
-        writer = writer.trigger(**trig)
-    return start_with_state_partitions(spark, writer, state_partitions, _KEYED_CONF if judged else None)

@@ -12,7 +12,7 @@ from ballotline.operators.enrich import CandidateSnapshot, NoCandidatesError
 from ballotline.sinks.index import IndexSettings
 from ballotline.sinks.tables import commit_batch, read_committed
 from ballotline.sources.topics import TopicSource
-from ballotline.streaming import index, record, tally as live
+from ballotline.streaming import first_vote, index, record, tally as live
 from ballotline.streaming.runner import await_all
 from tests.builders import BASE as BASE_TIME, candidates_df, record as rec, records_df, vote_value
 
@@ -193,17 +193,17 @@ def test_strategies_agree_across_batches_and_restart(spark, tmp_path):
         if part == 1:
             break
     stored = spark.createDataFrame([("C0", "stored", dt.datetime(2024, 1, 1), 1)], schemas.LEDGER_SCHEMA)
-    outs = {s: record.FirstVoteOutputs.under(str(tmp_path / s), stored) for s in record.STRATEGIES}
+    outs = {s: first_vote.FirstVoteOutputs.under(str(tmp_path / s), stored) for s in first_vote.STRATEGIES}
     source = TopicSource(path=topic, max_files_per_trigger=1)
     for s, out in outs.items():
-        await_all([record.start_first_vote(spark, source, out, strategy=s)])
+        await_all([first_vote.start_first_vote(spark, source, out, strategy=s)])
     rows = []
     for i in range(8, 12):
         v = voters[i]
         rows.append(rec(vote_value(v, "female", "C1", "2024-01-01 10:00:00"), i, i, key=v))
     records_df(spark, rows).coalesce(1).write.parquet(f"{topic}/portion=2")
     for s, out in outs.items():
-        await_all([record.start_first_vote(spark, source, out, strategy=s)])
+        await_all([first_vote.start_first_vote(spark, source, out, strategy=s)])
     results = {}
     for s, out in outs.items():
         acc = sorted((r.voter_id, r.offset) for r in out.accepted.read(spark).collect())
@@ -276,7 +276,7 @@ def test_stream_equals_batch_for_any_split(spark, tmp_path, seed, portions):
     """Random made-up vote topics, landed in time order as several files, one file per trigger."""
     import random
 
-    from ballotline.operators import first_vote, tally as tally_ops
+    from ballotline.operators import first_vote as first_vote_ops, tally as tally_ops
     from ballotline.operators.decode import decode_votes
 
     rnd = random.Random(seed)
@@ -310,10 +310,10 @@ def test_stream_equals_batch_for_any_split(spark, tmp_path, seed, portions):
     assert got == want
 
     stored = spark.createDataFrame([("C0", "V0", dt.datetime(2024, 1, 1), 1)], schemas.LEDGER_SCHEMA)
-    fv = record.FirstVoteOutputs.under(str(tmp_path / "fv"), stored)
-    await_all([record.start_first_vote(spark, source, fv)])
+    fv = first_vote.FirstVoteOutputs.under(str(tmp_path / "fv"), stored)
+    await_all([first_vote.start_first_vote(spark, source, fv)])
     cols = ["voter_id", "partition", "offset"]
-    want_fv = sorted(tuple(r) for r in first_vote.accepted_votes(batch, stored.select("voter_id"), cols)
+    want_fv = sorted(tuple(r) for r in first_vote_ops.accepted_votes(batch, stored.select("voter_id"), cols)
                      .select(*cols).collect())
     got_fv = sorted(tuple(r) for r in fv.accepted.read(spark).select(*cols).collect())
     assert got_fv == want_fv
