@@ -49,6 +49,8 @@ def utc_now() -> dt.datetime:
 
 @dataclass(frozen=True)
 class RecordingOutputs:
+    """The votes ledger, the vote topic and the rejects table vote recording writes, and its checkpoint."""
+
     ledger: Ledger
     votes: TopicSink
     rejects: CommittedTable
@@ -130,6 +132,7 @@ def run_recording(spark: SparkSession, voters: TopicSource | list[TopicSource],
 
 
 def outputs_under(root: str, stored_ledger: DataFrame | None) -> RecordingOutputs:
+    """Every output of vote recording as a folder under ``root``, on top of the stored ledger rows."""
     return RecordingOutputs(
         ledger=Ledger(stored_ledger, CommittedTable(f"{root}/ledger", vote_record_schema())),
         votes=TopicSink("voting_topic", folder=f"{root}/topics/voting_topic"),
