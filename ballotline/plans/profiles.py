@@ -79,12 +79,16 @@ def compose_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
             .withColumn("n_chars", F.char_length("address")))
 
 
-COMPOSE_ADDRESSES_SQL = """
+# The postal address of a fetch's first result; NULL when any part is NULL.
+ADDRESS_SQL = (
+    "CAST(results[1].location.street.number AS VARCHAR) || ' ' || results[1].location.street.name"
+    " || ', ' || results[1].location.city || ', ' || results[1].location.state"
+    " || ', ' || results[1].location.country"
+)
+
+COMPOSE_ADDRESSES_SQL = f"""
 SELECT fetch_id, address, CAST(length(address) AS INTEGER) AS n_chars FROM (
-  SELECT fetch_id,
-         CAST(results[1].location.street.number AS VARCHAR) || ' ' || results[1].location.street.name
-         || ', ' || results[1].location.city || ', ' || results[1].location.state
-         || ', ' || results[1].location.country AS address
+  SELECT fetch_id, {ADDRESS_SQL} AS address
   FROM profile_responses WHERE len(results) > 0
 ) AS a
 """
@@ -100,7 +104,7 @@ SELECT fetch_id, timezone('UTC', fetched_at) AS fetched_at, results[1].login.uui
        results[1].name.first || ' ' || results[1].name.last AS voter_name,
        results[1].dob.age AS voter_age, results[1].gender AS voter_gender,
        results[1].email AS email, results[1].phone AS phone,
-       ({COMPOSE_ADDRESSES_SQL.split("SELECT fetch_id,", 2)[2].split("AS address", 1)[0]}) AS address
+       {ADDRESS_SQL} AS address
 FROM profile_responses
 WHERE purpose = 'voter' AND status = 200 AND len(results) > 0
 """
