@@ -24,13 +24,15 @@ def _with_bucket(records: DataFrame, bounds: list[float]) -> DataFrame:
     Microsecond timestamps are exact as doubles (below 2**53).
     """
     if not bounds:
-        return records.withColumn("__bucket", F.lit(0.0))
+        return records.withColumn("__bucket", F.lit(0))
     from pyspark.ml.feature import Bucketizer
 
     splits = [float("-inf")] + [float(b) for b in bounds] + [float("inf")]
     with_double = records.withColumn("__ts_double", F.col("__ts").cast("double"))
-    bucketizer = Bucketizer(splits=splits, inputCol="__ts_double", outputCol="__bucket")
-    return bucketizer.transform(with_double).drop("__ts_double")
+    bucketizer = Bucketizer(splits=splits, inputCol="__ts_double", outputCol="__bucket_double")
+    out = bucketizer.transform(with_double)
+    # An integer id, so partitioning on it is not wrapped in float normalization.
+    return out.withColumn("__bucket", F.col("__bucket_double").cast("int")).drop("__ts_double", "__bucket_double")
 
 
 def late_rows(decoded: DataFrame, carry: list[str], delay_seconds: int = 60,
@@ -62,7 +64,11 @@ def late_rows(decoded: DataFrame, carry: list[str], delay_seconds: int = 60,
 
     within_w = (Window.partitionBy("__bucket").orderBy(*POSITION)
                 .rowsBetween(Window.unboundedPreceding, -1))
-    ranked = (records.join(F.broadcast(prefix), "__bucket", "left")
+    # Range partitioning on the bucket id gives each task about one bucket
+    # (hashing n ids into n partitions would leave some with several) and
+    # already satisfies the window's clustering, so no second exchange runs.
+    ranked = (records.repartitionByRange(n, "__bucket")
+              .join(F.broadcast(prefix), "__bucket", "left")
               .withColumn("__within", F.max("voting_time").over(within_w)))
     max_before = F.greatest(F.col("__before_bucket"), F.col("__within"))
     if before is not None:
