@@ -7,22 +7,31 @@ from pyspark.sql import functions as F
 
 from ballotline import session
 
+# monotonically_increasing_id puts the partition index above bit 33 and the
+# row's index within its partition below it.
+_ROW_BITS = 33
+
 
 def global_row_number(df: DataFrame, order: list[str], name: str = "row_number") -> DataFrame:
     """Number rows 1..n by ``order`` across the whole DataFrame.
 
-    Rows are range-partitioned and sorted; each partition counts its rows, a
-    prefix sum over the partition counts (one row per partition) gives each
-    partition's first number, and rows are numbered within their partition.
+    Rows are range-partitioned and sorted within each partition, so a row's
+    index inside its partition comes from ``monotonically_increasing_id``
+    with no window and no second shuffle.  Each partition counts its rows,
+    and a prefix sum over those counts (one row per partition, broadcast)
+    gives each partition's first number.
     """
-    ranged = df.repartitionByRange(*[F.col(c) for c in order]).withColumn("__pid", F.spark_partition_id())
-    # Partition ids must stay fixed between counting and numbering: write the
-    # ranged rows to the shared checkpoint folder once.
+    cols = [F.col(c) for c in order]
+    ranged = (df.repartitionByRange(*cols).sortWithinPartitions(*cols)
+              .withColumn("__pid", F.spark_partition_id())
+              .withColumn("__idx", F.monotonically_increasing_id()
+                          - F.shiftleft(F.spark_partition_id().cast("bigint"), _ROW_BITS)))
+    # Partition ids and indexes must stay fixed between counting and
+    # numbering: write the ranged rows to the shared checkpoint folder once.
     session.checkpoint_root(df.sparkSession)
     ranged = ranged.checkpoint(eager=True)
     counts = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select("__pid", (F.sum("__n").over(Window.orderBy("__pid")) - F.col("__n")).alias("__base"))
-    within = F.row_number().over(Window.partitionBy("__pid").orderBy(*order))
     return (ranged.join(F.broadcast(offsets), "__pid")
-            .withColumn(name, F.col("__base") + within)
-            .drop("__pid", "__base"))
+            .withColumn(name, F.col("__base") + F.col("__idx") + F.lit(1))
+            .drop("__pid", "__idx", "__base"))
