@@ -26,10 +26,12 @@ def _plan(df) -> str:
 
 
 @pytest.mark.parametrize("module,name", PLANNED, ids=[n for _, n in PLANNED])
-def test_no_cross_joins(spark, sf001, module, name):
+def test_no_cross_joins_and_no_python_rows(spark, sf001, module, name):
     plan = _plan(getattr(module, name)(spark, sf001))
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
+    # Everything runs in the JVM: no Python UDF operators in batch plans.
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
 def test_tally_reads_only_the_value_column_and_aggregates_partially(spark, sf001):
