@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballotline import schemas
+from ballotline.operators.membership import with_membership
 
 POSITION = schemas.ARRIVAL_ORDER
 
@@ -61,17 +62,13 @@ def rejected_votes(votes: DataFrame, stored_voter_ids: DataFrame | None, columns
     firsts = first_rows(votes, "voter_id", POSITION, [])
     summary = firsts.select(F.col("voter_id").alias("__key"), *[F.col(c).alias(f"__first_{c}") for c in POSITION])
     if stored_voter_ids is not None:
-        stored = (stored_voter_ids.select(F.col("voter_id").alias("__key")).where(F.col("__key").isNotNull())
-                  .distinct().withColumn("__stored", F.lit(True)))
-        summary = summary.join(stored, "__key", "left")
+        summary = with_membership(summary, "__key", stored_voter_ids, "voter_id", "__stored")
     else:
-        summary = summary.withColumn("__stored", F.lit(None).cast("boolean"))
+        summary = summary.withColumn("__stored", F.lit(False))
     if earlier_voter_ids is not None:
-        earlier = (earlier_voter_ids.select(F.col("voter_id").alias("__key")).where(F.col("__key").isNotNull())
-                   .distinct().withColumn("__earlier", F.lit(True)))
-        summary = summary.join(earlier, "__key", "left")
+        summary = with_membership(summary, "__key", earlier_voter_ids, "voter_id", "__earlier")
     else:
-        summary = summary.withColumn("__earlier", F.lit(None).cast("boolean"))
+        summary = summary.withColumn("__earlier", F.lit(False))
 
     join_key = F.coalesce(F.col("voter_id"), F.concat(F.lit("\u0000"), F.col("offset").cast("string")))
     flagged = votes.withColumn("__key", join_key).join(summary, "__key", "left")
