@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballotline.llm import (exact_search, licenses, mixing, neighbours, packing, quality, secrets, simhash,
-                            token_counts)
+from ballotline.llm import (exact_search, licenses, mixing, neighbours, packing, quality, repeats, secrets,
+                            simhash, token_counts)
 from ballotline.llm.bpe import tokenizer_file
 from ballotline.llm.tables import read
 from ballotline.session import configure
@@ -44,6 +44,11 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_counts.token_counts(docs, tokenizer_file(VOCABULARY), TOKEN_LIMIT)
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that occur more than once."""
+    return repeats.without_repeats(_table(spark, tables_dir, "documents"))
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's fingerprint and the smallest id among its near duplicates."""
     found = simhash.near_duplicates(_table(spark, tables_dir, "documents"))
