@@ -36,6 +36,11 @@ def parse_schema(fields: list[str]) -> T.StructType:
     return T.StructType(out)
 
 
+def one_value(text: Column) -> Column:
+    """Whether the text holds exactly one JSON value; parsers alone stop at its end and accept what follows."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+
+
 def with_members(df: DataFrame, text_col: str, fields: list[str], keep: list[str]) -> DataFrame:
     """Parse ``text_col`` as one JSON object and lift the named members.
 
@@ -54,15 +59,18 @@ def with_members(df: DataFrame, text_col: str, fields: list[str], keep: list[str
     parsed_df = df.select(
         *keep, text.alias("__text"),
         F.from_json(text, parse_schema(fields),
-                    {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}).alias(_PARSED),
+                    {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
+                     "allowSingleQuotes": "false"}).alias(_PARSED),
+        one_value(text).alias("__one"),
     )
     parsed = F.col(_PARSED)
     text = F.col("__text")
     flagged = parsed[CORRUPT].isNotNull()
     # A syntax error and a mistyped member both set the corrupt-record column;
     # only for those rare rows is the text checked again for being an object.
-    not_object = F.when(flagged, F.json_object_keys(text).isNull()).otherwise(F.lit(False))
-    unparseable = text.isNotNull() & (parsed.isNull() | not_object)
+    is_object = F.coalesce(F.schema_of_variant(F.try_parse_json(text)).startswith("OBJECT"), F.lit(False))
+    not_object = F.when(flagged, ~is_object).otherwise(F.lit(False))
+    unparseable = text.isNotNull() & (parsed.isNull() | ~F.col("__one") | not_object)
 
     members: list[Column] = []
     any_misfit = F.lit(False)
@@ -81,5 +89,7 @@ def with_members(df: DataFrame, text_col: str, fields: list[str], keep: list[str
                 misfit = raw.isNotNull() & ~kind.isin(*_TEXT_KINDS)
             any_misfit = any_misfit | F.coalesce(misfit, F.lit(False))
         members.append(F.when(~unparseable, value).alias(f))
-    corrupt = text.isNotNull() & (parsed.isNull() | flagged | any_misfit)
-    return parsed_df.select(*keep, *members, corrupt.alias("corrupt"), unparseable.alias("unparseable"))
+    corrupt = text.isNotNull() & (parsed.isNull() | flagged | any_misfit | unparseable)
+    # The generator keeps later filters above the parse; pushed below, they would parse every text again.
+    return parsed_df.select(*keep, F.inline(F.array(F.struct(
+        *members, corrupt.alias("corrupt"), unparseable.alias("unparseable")))))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotline import schemas, session
+from ballotline.functions.json_fields import one_value
 from ballotline.operators import arrival, first_vote, tally
 from ballotline.operators.broadcast import bounded_broadcast
 from ballotline.operators.constraints import stored_vote_weight
@@ -52,7 +53,7 @@ WHERE value_is_null OR corrupt
 def schemaless_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every vote message parsed as any JSON value, unknown members kept."""
     records = text_records(table(spark, tables_dir, "vote_messages"))
-    return records.select("partition", "offset", F.try_parse_json("value").alias("doc"))
+    return records.select("partition", "offset", F.when(one_value(F.col("value")), F.try_parse_json("value")).alias("doc"))
 
 
 def votes_per_candidate(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ Bodies are built per micro-batch and chunk inside Spark; a chunk holds about
 
 from __future__ import annotations
 
+import json
 import urllib.request
 from dataclasses import dataclass
 
@@ -68,6 +69,21 @@ def bulk_bodies(docs: DataFrame, settings: IndexSettings, batch_id: int) -> Data
             .select(F.lit(int(batch_id)).cast("bigint").alias("batch_id"), "chunk", "documents", "body"))
 
 
+def check_reply(reply: bytes) -> None:
+    """Raise when the index refused a document.
+
+    A bulk request succeeds as a whole even then.  A version conflict isn't a
+    refusal: the index already holds this update or a later one.
+    """
+    answer = json.loads(reply)
+    if not answer.get("errors"):
+        return
+    refused = [result["error"] for item in answer["items"] for result in item.values()
+               if result.get("error") and result["error"].get("type") != "version_conflict_engine_exception"]
+    if refused:
+        raise RuntimeError(f"the index refused {len(refused)} documents, first: {refused[0]}")
+
+
 def send_bulk(bodies: DataFrame, url: str, timeout_s: float = 30.0) -> None:
     """POST each body to ``<url>/_bulk`` from the executors, one request per chunk."""
     endpoint = url.rstrip("/") + "/_bulk"
@@ -79,5 +95,6 @@ def send_bulk(bodies: DataFrame, url: str, timeout_s: float = 30.0) -> None:
             with urllib.request.urlopen(req, timeout=timeout_s) as resp:
                 if resp.status >= 300:
                     raise RuntimeError(f"bulk request failed with status {resp.status}")
+                check_reply(resp.read())
 
     bodies.select("body").foreachPartition(post)

@@ -9,15 +9,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballotline.sinks.tables import commit_batch
+from ballotline.sinks import files
+from ballotline.sinks.tables import batch_path, commit_batch
 
-# Offsets of published records start above every landed offset: batch b
-# starts at (b + 1) << 44; rows within a batch add a monotonically
-# increasing id (partition index << 33 plus row index).
-_BATCH_OFFSET_SHIFT = 44
+# Offsets of published records start above every landed offset, and each batch
+# starts above the one before it.  Within a batch, the tasks take turns: row r
+# of task t gets (r << 20) + t, so offsets grow with the rows, not the tasks.
+_FIRST_OFFSET = 1 << 44
+_TASK_BITS = 20
+_ROW_BITS = 33  # of monotonically_increasing_id
 
 
 @dataclass(frozen=True)
@@ -41,6 +44,17 @@ def json_value(columns: list[str], write_nulls: bool) -> Column:
     return F.to_json(F.struct(*[F.col(c) for c in columns]), options)
 
 
+def _next_offset(spark: SparkSession, folder: str, batch_id: int) -> int:
+    """One above the last offset published before ``batch_id``."""
+    names = [name for name in files.list_names(spark, folder) if name.startswith("batch_id=")]
+    earlier = sorted((int(name.partition("=")[2]) for name in names if int(name.partition("=")[2]) < batch_id), reverse=True)
+    for before in earlier:  # the first one, unless it published nothing
+        last = spark.read.parquet(batch_path(folder, before)).agg(F.max("offset")).first()[0]
+        if last is not None:
+            return last + 1
+    return _FIRST_OFFSET
+
+
 def publish(messages: DataFrame, sink: TopicSink, batch_id: int) -> bool:
     """Publish a DataFrame of ``key`` (string or NULL) and ``value`` (string).
 
@@ -54,13 +68,16 @@ def publish(messages: DataFrame, sink: TopicSink, batch_id: int) -> bool:
          .option("topic", sink.topic)
          .save())
         return True
+    start = _next_offset(messages.sparkSession, sink.folder, int(batch_id))
+    row = F.monotonically_increasing_id()
     part = F.when(key.isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(key), F.lit(sink.partitions))).cast("int")
     records = messages.select(
         key.alias("key"),
         F.col("value").cast("binary").alias("value"),
         F.lit(sink.topic).alias("topic"),
         part.alias("partition"),
-        (F.lit((int(batch_id) + 1) << _BATCH_OFFSET_SHIFT) + F.monotonically_increasing_id()).alias("offset"),
+        (F.lit(start) + F.shiftleft(row.bitwiseAND(F.lit((1 << _ROW_BITS) - 1)), _TASK_BITS)
+         + F.shiftright(row, _ROW_BITS)).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )

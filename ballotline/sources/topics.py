@@ -8,7 +8,6 @@ Arrival order is timestamp, then partition, then offset.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,30 +15,26 @@ from pyspark.sql import functions as F
 
 from ballotline import schemas
 from ballotline.functions.text import utf8_text
+from ballotline.sources.landed import landed_stream
 
 
 @dataclass(frozen=True)
 class TopicSource:
     """Where a topic's records come from.
 
-    ``path`` names landed Parquet record files: a folder, or one file (read as
-    its folder with a file-name filter, since a file stream needs a folder).
-    ``kafka_servers`` switches to a live Kafka topic named ``topic``.
+    ``path`` names landed Parquet record files: a folder, or one file.
+    ``kafka_servers`` switches to a live Kafka topic named ``topic``.  A
+    micro-batch is bounded by a number of files for landed records and by a
+    number of records for Kafka.
     """
 
     path: str | None = None
     topic: str | None = None
     kafka_servers: str | None = None
     max_files_per_trigger: int | None = None
+    max_records_per_trigger: int | None = None
     options: dict = field(default_factory=dict)
 
-    def folder_and_filter(self) -> tuple[str, str | None]:
-        assert self.path is not None
-        p = self.path.rstrip("/")
-        if p.endswith(".parquet") and ("://" in p or os.path.isfile(p)):
-            return os.path.dirname(p), os.path.basename(p)
-        return p, None
-
 
 def read_records(spark: SparkSession, source: TopicSource) -> DataFrame:
     """All retained records of a topic as a batch DataFrame."""
@@ -51,11 +46,7 @@ def read_records(spark: SparkSession, source: TopicSource) -> DataFrame:
                 .option("failOnDataLoss", "false")
                 .options(**source.options)
                 .load())
-    folder, name_filter = source.folder_and_filter()
-    reader = spark.read.schema(schemas.RECORD_SCHEMA)
-    if name_filter:
-        reader = reader.option("pathGlobFilter", name_filter)
-    return reader.options(**source.options).parquet(folder)
+    return spark.read.schema(schemas.RECORD_SCHEMA).options(**source.options).parquet(source.path)
 
 
 def read_record_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
@@ -70,17 +61,11 @@ def read_record_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
                   .option("subscribe", source.topic)
                   .option("startingOffsets", "earliest")
                   .option("failOnDataLoss", "false"))
-        if source.max_files_per_trigger:
-            reader = reader.option("maxOffsetsPerTrigger", source.max_files_per_trigger)
+        if source.max_records_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", source.max_records_per_trigger)
         return reader.options(**source.options).load()
-    folder, name_filter = source.folder_and_filter()
-    reader = (spark.readStream.schema(schemas.RECORD_SCHEMA)
-              .option("ignoreMissingFiles", "true"))
-    if name_filter:
-        reader = reader.option("pathGlobFilter", name_filter)
-    if source.max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", source.max_files_per_trigger)
-    return reader.options(**source.options).parquet(folder).select(*schemas.RECORD_SCHEMA.fieldNames())
+    return landed_stream(spark, source.path, schemas.RECORD_SCHEMA, source.max_files_per_trigger,
+                         source.options).select(*schemas.RECORD_SCHEMA.fieldNames())
 
 
 def text_records(records: DataFrame) -> DataFrame:

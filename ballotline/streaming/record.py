@@ -39,6 +39,7 @@ from ballotline.streaming.ledger import (CommittedTable, Ledger, batch_voters, r
 from ballotline.streaming.keyed_first_vote import KEYED_CONF, RECORD_COORDINATES, STRATEGIES, judged_stream
 from ballotline.streaming.runner import await_all, start_with_state_partitions, trigger_options
 
+RECORD_ID = ["partition", "offset"]
 VOTER_REJECTS = reject_schema([("partition", T.IntegerType()), ("offset", T.LongType()),
                                ("voter_id", T.StringType())])
 
@@ -75,12 +76,15 @@ def record_batch(batch: DataFrame, batch_id: int, snapshot: CandidateSnapshot, o
     spark = batch.sparkSession
     ledger = out.ledger.appended
     if not ledger.has(spark, batch_id):
+        if not judged:
+            batch = batch.dropDuplicates(RECORD_ID)  # a record landed twice is one record
         batch = batch.persist()
         voters = None
         try:
             if judged:
                 rejected = batch.where(F.col("reason").isNotNull()).select("partition", "offset", "voter_id", "reason")
                 accepted = batch.where(F.col("reason").isNull())
+                rejected = rejected.dropDuplicates(RECORD_ID).join(accepted.select(*RECORD_ID), RECORD_ID, "left_anti")
             else:
                 voters = batch_voters(batch)
                 held = restrict_to_batch(out.ledger.voter_ids(spark, below_batch=batch_id), voters)

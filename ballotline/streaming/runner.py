@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import time
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -16,22 +17,27 @@ def await_all(queries: list[StreamingQuery], timeout_s: float | None = None, pol
     """
     deadline = None if timeout_s is None else time.monotonic() + timeout_s
     pending = list(queries)
-    while pending:
-        for q in list(pending):
-            err = q.exception()
-            if err is not None:
-                for other in queries:
-                    if other.isActive:
-                        other.stop()
-                raise RuntimeError(f"streaming query {q.name or q.id} failed: {err}")
-            if not q.isActive:
-                pending.remove(q)
-        if pending:
-            if deadline is not None and time.monotonic() > deadline:
-                for q in pending:
-                    q.stop()
-                raise TimeoutError("streaming queries did not finish in time")
-            pending[0].awaitTermination(poll_s)
+    try:
+        while pending:
+            for q in list(pending):
+                # Activity first: a query that fails between the two checks still shows its error.
+                active = q.isActive
+                err = q.exception()
+                if err is not None:
+                    raise RuntimeError(f"streaming query {q.name or q.id} failed: {err}")
+                if not active:
+                    pending.remove(q)
+            if pending:
+                if deadline is not None and time.monotonic() > deadline:
+                    raise TimeoutError("streaming queries did not finish in time")
+                try:
+                    pending[0].awaitTermination(poll_s)
+                except StreamingQueryException:
+                    pass  # reported with the query's name by the next check
+    finally:
+        for q in pending:
+            if q.isActive:
+                q.stop()
 
 
 def trigger_options(available_now: bool, interval: str | None) -> dict:

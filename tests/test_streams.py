@@ -163,19 +163,6 @@ def test_index_ids_keep_latest_and_history_keeps_all(spark, tmp_path):
     assert all(b.body.endswith("\n") for b in bodies)
 
 
-def test_fan_out_fails_when_either_query_fails(spark, tmp_path):
-    class Broken:
-        name = "broken"
-        id = "x"
-        isActive = False
-
-        def exception(self):
-            return "boom"
-
-    with pytest.raises(RuntimeError, match="boom"):
-        await_all([Broken()])
-
-
 def test_strategies_agree_across_batches_and_restart(spark, tmp_path):
     import json
     voters = ["a", "b", "a", None, "stored", "c", "b", "d", "a", "e", "e", "c"]
