@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballotline.llm.tables import stored
-from ballotline.llm.vectors import best_columns, blocks, matrix, ranked_lists, renamed, usable
+from ballotline.llm.vectors import best_columns, blocks, matrix, merged_lists, renamed, usable
 
 K = 20
 # Vectors per list, about; the most lists; and how many vectors per list the fit samples.
@@ -32,7 +32,7 @@ LIST_ROWS, MAX_LISTS, SAMPLE_PER_LIST = 2048, 4096, 128
 # Lists that a vector may join, and how much farther than the nearest they may be.
 MAX_COPIES, COPY_RATIO = 2, 1.03
 # A query reads lists up to this much farther than its nearest one.
-READ_RATIO = 1.14
+READ_RATIO = 1.08
 GRAPH_LINKS = 16
 PART_ROWS = 16_384
 STRIP = 512
@@ -202,15 +202,19 @@ def nearest(rows: DataFrame, is_query: Column, k: int = K, id_column: str = "vec
             scores[ids == q_ids[strip, None]] = scores.min() - 2 * resolution
             # A few more than k, as these products may be rounded differently from the final ones.
             column = best_columns(scores, k + 5, resolution)
-            row, column = np.repeat(np.arange(len(column)), column.shape[1]), column.ravel()
-            other = ids[column] != q_ids[strip][row]
-            row, column = row[other], column[other]
-            exact = (q[strip][row] * x[column]).sum(axis=1)
-            found.append((q_ids[strip][row], ids[column], exact))
-        if not found:
-            found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
+            column = np.sort(column, axis=1)  # ids ascend, so equal costs stay in the order of their ids
+            cost = -np.stack([(q[strip] * x[place]).sum(axis=1) for place in column.T], axis=1)
+            cost[ids[column] == q_ids[strip, None]] = np.inf
+            order = np.argsort(cost, axis=1, kind="stable")[:, :k]
+            cost, column = np.take_along_axis(cost, order, axis=1), np.take_along_axis(column, order, axis=1)
+            other = np.isfinite(cost)
+            ends = np.concatenate([[0], np.cumsum(other.sum(axis=1))]).astype(np.int32)
+            entries = pa.StructArray.from_arrays([pa.array(cost[other]), pa.array(ids[column[other]])], ["cost", "vec_id"])
+            found.append(pa.table({"query_id": q_ids[strip], "entries": pa.ListArray.from_arrays(pa.array(ends), entries)}))
+        return pa.concat_tables(found) if found else pa.schema(
+            [("query_id", pa.int64()), ("entries", pa.list_(pa.struct([("cost", pa.float64()), ("vec_id", pa.int64())])))]
+        ).empty_table()
 
     found = queries.groupBy("list", "part").cogroup(renamed(held).groupBy("list", "part")).applyInArrow(
-        search, "query_id bigint, vec_id bigint, score double")
-    return ranked_lists(found, k, "double")
+        search, "query_id bigint, entries array<struct<cost:double,vec_id:bigint>>")
+    return merged_lists(found, k, "double")

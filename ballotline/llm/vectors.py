@@ -50,7 +50,13 @@ def ranked_lists(found: DataFrame, k: int, score_type: str) -> DataFrame:
     ``found`` has at most k entries per query and searched block.
     """
     entry = F.struct((-F.col("score")).alias("cost"), "vec_id")
-    best = found.groupBy("query_id").agg(F.slice(F.sort_array(F.collect_set(entry)), 1, k).alias("best"))
+    return merged_lists(found.groupBy("query_id").agg(F.collect_set(entry).alias("entries")), k, score_type)
+
+
+def merged_lists(found: DataFrame, k: int, score_type: str) -> DataFrame:
+    """The same from rows that each hold a searched block's ``entries`` (cost, the negative score, and vec_id)."""
+    entries = F.array_distinct(F.flatten(F.collect_list("entries")))
+    best = found.groupBy("query_id").agg(F.slice(F.sort_array(entries), 1, k).alias("best"))
     listed = best.select("query_id", F.posexplode("best").alias("place", "entry"))
     return listed.select("query_id", (F.col("place") + 1).cast("int").alias("rank"), "entry.vec_id",
                          (-F.col("entry.cost")).cast(score_type).alias("score"))
