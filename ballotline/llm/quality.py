@@ -12,6 +12,7 @@ with nothing shuffled.
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -82,19 +83,15 @@ def _fit_curve(differences: np.ndarray, labels: np.ndarray) -> tuple[float, floa
 
 def fit_quality(labelled: DataFrame, dictionary_texts: int = DICTIONARY_TEXTS, curve_texts: int = CURVE_TEXTS,
                 fit_chars: int = FIT_CHARS) -> QualityModel | None:
-    """Fit on ``labelled`` (doc_id, text, quality 0 or 1); None unless both classes have texts.
+    """Fit on the rows of ``training_rows``; None unless both classes have texts.
 
-    At most ``dictionary_texts + curve_texts`` texts per class, chosen by a hash
-    of their id, reach the driver, ``fit_chars`` characters of each.
+    ``fit_chars`` characters of each text reach the driver.
     """
-    per_class = dictionary_texts + curve_texts
-    usable = labelled.filter(F.length("text") > 0).select("doc_id", F.substring("text", 1, fit_chars).alias("text"))
-    texts, counts = {}, {}
-    for quality in (0, 1):
-        of_class = usable.filter(labelled["quality"] == quality)
-        counts[quality] = of_class.count()
-        rows = of_class.orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class).collect()
-        texts[quality] = [row["text"] for row in rows]
+    rows = labelled.filter(F.length("text") > 0).select(
+        "doc_id", "quality", "class_rows", F.substring("text", 1, fit_chars).alias("text")).collect()
+    rows.sort(key=lambda row: zlib.crc32(str(row["doc_id"]).encode()))
+    texts = {quality: [row["text"] for row in rows if row["quality"] == quality] for quality in (0, 1)}
+    counts = {row["quality"]: row["class_rows"] for row in rows}
     if not texts[0] or not texts[1]:
         return None
     dictionaries, rest = {}, {}
@@ -138,10 +135,17 @@ def quality_score(text: Column, model: QualityModel | None) -> Column:
     return score(text)
 
 
-def training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id, text, quality`` of labelled documents outside the held-out fold."""
+def training_rows(docs: DataFrame, labels: DataFrame, per_class: int = DICTIONARY_TEXTS + CURVE_TEXTS) -> DataFrame:
+    """``doc_id, text, quality, class_rows`` of labelled documents outside the held-out fold.
+
+    At most ``per_class`` labels of each class, chosen by a hash of their id, are
+    broadcast to the documents, so no text is shuffled.  ``class_rows`` counts
+    all labels of the class.
+    """
     known = labels.filter(F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id"))).select("doc_id", "quality")
-    return docs.select("doc_id", "text").join(known, "doc_id")
+    chosen = [known.filter(F.col("quality") == quality).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
+              .withColumn("class_rows", F.lit(known.filter(F.col("quality") == quality).count())) for quality in (0, 1)]
+    return docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
 
 
 def held_out(doc_id: Column) -> Column:
