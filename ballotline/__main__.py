@@ -2,10 +2,14 @@
 
     python -m ballotline register --fetches F --stored-voters V --out ROOT [--stream]
     python -m ballotline record --voter-topic T [--voter-topic T2] --candidates C --stored-ledger L --out ROOT
-    python -m ballotline tally --vote-topic T --out ROOT [--kafka-servers S] [--interval 10s]
+    python -m ballotline tally --vote-topic T --out ROOT [--once-per-voter]
     python -m ballotline index --changelog CHANGELOG_FOLDER --out ROOT [--no-ids] [--endpoint URL]
     python -m ballotline query NAME --tables DIR --output PATH
 
+With ``--kafka-servers S`` a job reads and publishes its topics on Kafka instead
+of in folders: voters_topic, voting_topic, votes_per_candidate, votes_by_gender.
+``--max-per-trigger N`` bounds a micro-batch, in records on Kafka, else in files.
+
 Without ``--interval`` a streaming job processes what is retained and stops;
 with it, the job keeps running on that trigger until stopped.  On a cluster,
 submit ``ballotline/__main__.py`` with ``spark-submit`` and ship the package
@@ -16,6 +20,7 @@ from __future__ import annotations
 
 import argparse
 import sys
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
@@ -37,19 +42,24 @@ def _spark() -> SparkSession:
     return session.configure(builder.getOrCreate())
 
 
-def _topic(path: str, name: str, servers: str | None) -> TopicSource:
-    if servers:
-        return TopicSource(topic=name, kafka_servers=servers)
-    return TopicSource(path=path, topic=name)
+def _topic(path: str | None, name: str, a) -> TopicSource:
+    if a.kafka_servers:
+        return TopicSource(topic=name, kafka_servers=a.kafka_servers, max_records_per_trigger=a.max_per_trigger)
+    if not path:
+        raise SystemExit(f"{name}: give its folder or --kafka-servers")
+    return TopicSource(path=path, topic=name, max_files_per_trigger=a.max_per_trigger)
 
 
 def cmd_register(a) -> None:
     spark = _spark()
     stored = spark.read.schema(schemas.VOTER_SCHEMA).parquet(a.stored_voters) if a.stored_voters else None
     out = register.RegistrationOutputs.under(a.out, stored)
+    if a.kafka_servers:
+        out = replace(out, topic=TopicSink("voters_topic", kafka_servers=a.kafka_servers))
     register.create_tables(spark, a.out)
     if a.stream:
-        q = register.start_registration(spark, a.fetches, out, available_now=a.interval is None, interval=a.interval)
+        q = register.start_registration(spark, a.fetches, out, available_now=a.interval is None, interval=a.interval,
+                                        max_files_per_trigger=a.max_per_trigger)
         await_all([q])
     else:
         fetches = spark.read.schema(schemas.PROFILE_SCHEMA).parquet(a.fetches)
@@ -63,7 +73,10 @@ def cmd_record(a) -> None:
     spark = _spark()
     stored = spark.read.schema(schemas.LEDGER_SCHEMA).parquet(a.stored_ledger) if a.stored_ledger else None
     out = record.outputs_under(a.out, stored)
-    voters = [_topic(p, "voters_topic", a.kafka_servers) for p in (a.voter_topic or [None])]
+    paths = [None] if a.kafka_servers else a.voter_topic or [None]
+    voters = [_topic(path, "voters_topic", a) for path in paths]
+    if a.kafka_servers:
+        out = replace(out, votes=TopicSink("voting_topic", kafka_servers=a.kafka_servers))
     cands = spark.read.schema(schemas.CANDIDATE_SCHEMA).parquet(a.candidates)
     q = record.start_recording(spark, voters, cands, out, available_now=a.interval is None, interval=a.interval)
     await_all([q])
@@ -76,16 +89,21 @@ def cmd_tally(a) -> None:
         out = tally.TallyOutputs(TopicSink("votes_per_candidate", kafka_servers=a.kafka_servers),
                                  TopicSink("votes_by_gender", kafka_servers=a.kafka_servers),
                                  f"{a.out}/checkpoints")
-    queries = tally.start_tally(spark, _topic(a.vote_topic, "voting_topic", a.kafka_servers), out,
-                                available_now=a.interval is None, interval=a.interval)
+    queries = tally.start_tally(spark, _topic(a.vote_topic, "voting_topic", a), out,
+                                available_now=a.interval is None, interval=a.interval,
+                                once_per_voter=a.once_per_voter)
     await_all(queries)
 
 
 def cmd_index(a) -> None:
     spark = _spark()
     out = index.IndexOutputs.under(a.out, IndexSettings(document_ids=not a.no_ids), a.endpoint)
-    q = index.start_index(spark, TopicSink("votes_per_candidate", folder=a.changelog), out,
-                          available_now=a.interval is None, interval=a.interval)
+    if not (a.changelog or a.kafka_servers):
+        raise SystemExit("votes_per_candidate: give its folder or --kafka-servers")
+    changelog = TopicSink("votes_per_candidate", folder=None if a.kafka_servers else a.changelog,
+                          kafka_servers=a.kafka_servers)
+    q = index.start_index(spark, changelog, out, available_now=a.interval is None, interval=a.interval,
+                          max_per_trigger=a.max_per_trigger)
     await_all([q])
 
 
@@ -114,7 +132,6 @@ def main(argv: list[str] | None = None) -> None:
     r.add_argument("--candidates", help="stored candidates; seeded from fetches when empty")
     r.add_argument("--out", required=True)
     r.add_argument("--stream", action="store_true")
-    r.add_argument("--interval")
     r.set_defaults(run=cmd_register)
 
     v = sub.add_parser("record", help="turn each voter on the voter topic into one vote")
@@ -122,25 +139,27 @@ def main(argv: list[str] | None = None) -> None:
     v.add_argument("--candidates", required=True)
     v.add_argument("--stored-ledger")
     v.add_argument("--out", required=True)
-    v.add_argument("--kafka-servers")
-    v.add_argument("--interval")
     v.set_defaults(run=cmd_record)
 
     t = sub.add_parser("tally", help="keep the two running tallies over the vote topic")
     t.add_argument("--vote-topic")
     t.add_argument("--out", required=True)
-    t.add_argument("--kafka-servers")
-    t.add_argument("--interval")
+    t.add_argument("--once-per-voter", action="store_true",
+                   help="leave out repeated messages of a voter, as after a repeated publish")
     t.set_defaults(run=cmd_tally)
 
     i = sub.add_parser("index", help="copy per-candidate tally updates into the search index")
-    i.add_argument("--changelog", required=True)
+    i.add_argument("--changelog")
     i.add_argument("--out", required=True)
     i.add_argument("--no-ids", action="store_true")
     i.add_argument("--endpoint")
-    i.add_argument("--interval")
     i.set_defaults(run=cmd_index)
 
+    for job in (r, v, t, i):
+        job.add_argument("--kafka-servers")
+        job.add_argument("--max-per-trigger", type=int)
+        job.add_argument("--interval")
+
     q = sub.add_parser("query", help="run one batch job over a folder of tables and write its result")
     q.add_argument("name")
     q.add_argument("--tables", required=True)

@@ -19,6 +19,7 @@ from ballotline import schemas, session
 from ballotline.operators.changelog import latest_per_group
 from ballotline.sinks.index import IndexSettings, bulk_bodies, documents, send_bulk
 from ballotline.sinks.topics import TopicSink
+from ballotline.sources.topics import TopicSource, read_record_stream
 from ballotline.streaming.ledger import CommittedTable
 from ballotline.streaming.runner import await_all, trigger_options
 
@@ -50,10 +51,22 @@ class IndexOutputs:
                             f"{root}/checkpoints/index", settings, endpoint)
 
 
-def changelog_stream(spark: SparkSession, changelog: TopicSink) -> DataFrame:
-    """A folder changelog topic as a stream of (value text, offset)."""
+def changelog_stream(spark: SparkSession, changelog: TopicSink, max_per_trigger: int | None = None) -> DataFrame:
+    """A changelog topic as a stream of (value text, offset).
+
+    ``max_per_trigger`` bounds a micro-batch, in records for Kafka and files for
+    folders.  A Kafka topic's partitions each count their own offsets, so there
+    the time of publication, in milliseconds, takes the offset's place.
+    """
+    if changelog.kafka_servers:
+        records = read_record_stream(spark, TopicSource(
+            topic=changelog.topic, kafka_servers=changelog.kafka_servers, max_records_per_trigger=max_per_trigger))
+        return records.select(F.col("value").cast("string").alias("value"), F.unix_millis("timestamp").alias("offset"))
     schema = T.StructType(list(schemas.RECORD_SCHEMA.fields) + [T.StructField("batch_id", T.LongType())])
-    stream = spark.readStream.schema(schema).option("ignoreMissingFiles", "true").parquet(changelog.folder)
+    reader = spark.readStream.schema(schema).option("ignoreMissingFiles", "true")
+    if max_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_per_trigger)
+    stream = reader.parquet(changelog.folder)
     return stream.select(F.col("value").cast("string").alias("value"), "offset")
 
 
@@ -74,10 +87,12 @@ def index_batch(updates: DataFrame, batch_id: int, out: IndexOutputs) -> None:
 
 
 def start_index(spark: SparkSession, changelog: TopicSink, out: IndexOutputs,
-                available_now: bool = True, interval: str | None = None) -> StreamingQuery:
+                available_now: bool = True, interval: str | None = None,
+                max_per_trigger: int | None = None) -> StreamingQuery:
     session.configure(spark)
     out.documents.create_if_absent(spark)
-    writer = (changelog_stream(spark, changelog).writeStream.option("checkpointLocation", out.checkpoint)
+    writer = (changelog_stream(spark, changelog, max_per_trigger).writeStream
+              .option("checkpointLocation", out.checkpoint)
               .foreachBatch(lambda df, bid: index_batch(df, bid, out)))
     trig = trigger_options(available_now, interval)
     if trig:

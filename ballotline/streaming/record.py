@@ -102,8 +102,8 @@ def record_batch(batch: DataFrame, batch_id: int, snapshot: CandidateSnapshot, o
             if voters is not None:
                 voters.unpersist()
             batch.unpersist()
-    # A folder topic knows which batches it holds; Kafka is published again
-    # (at least once) and the tally's readers keep the latest total.
+    # A folder topic knows which batches it holds.  Kafka may get a batch again,
+    # so a tally of that topic has to count each voter once.
     if out.votes.folder is None or not is_committed(spark, out.votes.folder, batch_id):
         publish(vote_messages(ledger.read_batch(spark, batch_id)), out.votes, batch_id)
 

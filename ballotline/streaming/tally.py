@@ -20,6 +20,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ballotline import schemas, session
@@ -29,6 +30,7 @@ from ballotline.operators.decode import decode_votes, quarantine
 from ballotline.sinks.tables import read_committed
 from ballotline.sinks.topics import TopicSink, publish
 from ballotline.sources.topics import TopicSource, read_record_stream
+from ballotline.streaming.keyed_first_vote import KEYED_CONF
 from ballotline.streaming.runner import (await_all, start_parquet_append, start_with_state_partitions,
                                         trigger_options)
 
@@ -74,6 +76,16 @@ def decoded_vote_stream(spark: SparkSession, source: TopicSource, fields: list[s
     return votes.withWatermark("voting_time", WATERMARK_DELAY)
 
 
+def first_per_voter(votes: DataFrame) -> DataFrame:
+    """One message per voter; messages without a voter id all stay.
+
+    A topic that is published at least once repeats votes after a failure.  The
+    state holds every voter id seen, so it is never evicted and needs RocksDB.
+    """
+    voter = F.coalesce(F.concat(F.lit("v"), "voter_id"), F.concat_ws(":", "partition", "offset"))
+    return votes.withColumn("voter", voter).dropDuplicates(["voter"]).drop("voter")
+
+
 def _changelog_writer(sink: TopicSink):
     def write(batch: DataFrame, batch_id: int) -> None:
         # A batch holds at most one update per group: one file is enough.
@@ -84,9 +96,19 @@ def _changelog_writer(sink: TopicSink):
 def start_tally(spark: SparkSession, source: TopicSource, out: TallyOutputs,
                 available_now: bool = True, interval: str | None = None,
                 which: tuple[str, ...] = ("per_candidate", "by_gender"),
-                state_partitions: int | None = TALLY_STATE_PARTITIONS) -> list[StreamingQuery]:
-    """Start the tally queries; each resumes from its own checkpoint."""
-    votes = decoded_vote_stream(spark, source)
+                state_partitions: int | None = TALLY_STATE_PARTITIONS,
+                once_per_voter: bool = False) -> list[StreamingQuery]:
+    """Start the tally queries; each resumes from its own checkpoint.
+
+    With ``once_per_voter``, repeated messages of a voter are left out.  Voters
+    are then spread over the session's shuffle partitions, not ``state_partitions``.
+    """
+    conf = _TALLY_CONF
+    if once_per_voter:
+        votes = first_per_voter(decoded_vote_stream(spark, source, ["voter_id", *TALLY_FIELDS]))
+        state_partitions, conf = None, _TALLY_CONF | KEYED_CONF
+    else:
+        votes = decoded_vote_stream(spark, source)
     aggregates = {
         "per_candidate": (tally.votes_per_candidate(votes), out.per_candidate),
         "by_gender": (tally.votes_by_gender(votes), out.by_gender),
@@ -107,7 +129,7 @@ def start_tally(spark: SparkSession, source: TopicSource, out: TallyOutputs,
         if trig:
             writer = writer.trigger(**trig)
         writer = writer.queryName(f"tally_{name}_{uuid.uuid4().hex[:8]}")
-        started.append(start_with_state_partitions(spark, writer, state_partitions, _TALLY_CONF))
+        started.append(start_with_state_partitions(spark, writer, state_partitions, conf))
     return started
 
 

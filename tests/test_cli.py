@@ -4,10 +4,16 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from ballotline import schemas
 from ballotline.__main__ import main
 from ballotline.plans import votes
 from ballotline.sinks.tables import read_committed
+from ballotline.sinks.topics import TopicSink, publish
+from ballotline.sources.topics import TopicSource
+from ballotline.streaming import index, record, register, tally
 
 
 def test_query_writes_the_job_result(spark, sf001, tmp_path):
@@ -45,3 +51,77 @@ def test_register_and_record(spark, sf001, tmp_path):
     ledger = spark.read.parquet(f"{root}/rec/ledger")
     ids = [r.voter_id for r in ledger.collect()]
     assert ids and len(ids) == len(set(ids))
+
+
+BROKER = "broker:9092"
+
+
+def test_jobs_are_joined_through_kafka_topics(spark, sf001, tmp_path, monkeypatch):
+    calls = {}
+    for module, name in ((register, "start_registration"), (record, "start_recording"), (index, "start_index")):
+        monkeypatch.setattr(module, name, lambda *args, _name=name, **kwargs: calls.update({_name: (args, kwargs)}))
+    monkeypatch.setattr(tally, "start_tally", lambda *args, **kwargs: calls.update(start_tally=(args, kwargs)) or [])
+    monkeypatch.setattr("ballotline.__main__.await_all", lambda queries: None)
+    shared = ["--kafka-servers", BROKER, "--max-per-trigger", "500", "--out", str(tmp_path)]
+    main(["register", "--fetches", "landed", "--stream", *shared])
+    main(["record", "--candidates", os.path.join(sf001, "candidates.parquet"), *shared])
+    main(["tally", "--once-per-voter", *shared])
+    main(["index", *shared])
+
+    def source(topic):
+        return TopicSource(topic=topic, kafka_servers=BROKER, max_records_per_trigger=500)
+
+    def sink(topic):
+        return TopicSink(topic, kafka_servers=BROKER)
+
+    assert calls["start_registration"][0][2].topic == sink("voters_topic")
+    assert calls["start_recording"][0][1] == [source("voters_topic")]
+    assert calls["start_recording"][0][3].votes == sink("voting_topic")
+    assert calls["start_tally"][0][1] == source("voting_topic")
+    assert calls["start_tally"][0][2].per_candidate == sink("votes_per_candidate")
+    assert calls["start_tally"][1]["once_per_voter"]
+    assert calls["start_index"][0][1] == sink("votes_per_candidate")
+    assert calls["start_index"][1]["max_per_trigger"] == 500
+
+
+def test_a_job_without_its_topic_says_so(spark, tmp_path):
+    for job in ("tally", "index"):
+        with pytest.raises(SystemExit, match="--kafka-servers"):
+            main([job, "--out", str(tmp_path)])
+
+
+def test_votes_published_twice_count_once(spark, tmp_path):
+    # Made-up votes: eleven voters, one of them four years early, and two messages without a voter id.
+    time = F.when(F.col("id") == 10, "2020-01-01 00:00:00").otherwise("2024-01-01 00:00:00")
+    cast = spark.range(0, 13, 1, 1).select(
+        F.when(F.col("id") < 11, F.col("id").cast("string")).alias("voter_id"), F.lit("c1").alias("candidate_id"),
+        F.lit("Candidate").alias("candidate_name"), time.alias("voting_time"),
+        F.lit(1).alias("vote"))
+    messages = cast.select(F.col("voter_id").alias("key"), F.to_json(F.struct("*")).alias("value"))
+    topic = TopicSink("voting_topic", folder=str(tmp_path / "topic"))
+    publish(messages.where("key is null or key <> '10'"), topic, 0)
+    publish(messages.where("key is not null"), topic, 1)
+    publish(messages.where("key is not null"), topic, 2)
+    out = tally.TallyOutputs.under(str(tmp_path / "tally"))
+    source = TopicSource(path=topic.folder, max_files_per_trigger=1)
+    tally.await_all(tally.start_tally(spark, source, out, once_per_voter=True))
+    assert [row["votes"] for row in tally.final_candidate_totals(spark, out).collect()] == [13]
+
+
+def test_index_reads_its_changelog_from_kafka(spark, tmp_path, monkeypatch):
+    folder = str(tmp_path / "changelog")
+    publish(spark.createDataFrame([('{"candidate_id":"c1","votes":3}',)], "value string"),
+            TopicSink("votes_per_candidate", folder=folder), 0)
+    asked = []
+
+    def landed(spark, source):
+        asked.append(source)
+        return spark.readStream.schema(schemas.RECORD_SCHEMA).parquet(f"{folder}/batch_id=0")
+
+    monkeypatch.setattr(index, "read_record_stream", landed)
+    out = index.IndexOutputs.under(str(tmp_path / "index"))
+    index.run_index(spark, TopicSink("votes_per_candidate", kafka_servers=BROKER), out)
+    assert asked == [TopicSource(topic="votes_per_candidate", kafka_servers=BROKER)]
+    published = spark.read.parquet(f"{folder}/batch_id=0").select(F.unix_millis("timestamp")).first()[0]
+    assert [(row["version"]) for row in out.documents.read(spark).collect()] == [published]
+    assert [row["votes"] for row in index.read_index(spark, out).collect()] == [3]
