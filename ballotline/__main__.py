@@ -57,6 +57,8 @@ def cmd_register(a) -> None:
     if a.kafka_servers:
         out = replace(out, topic=TopicSink("voters_topic", kafka_servers=a.kafka_servers))
     register.create_tables(spark, a.out)
+    if a.database:
+        register.declare_tables(spark, a.out, a.database)
     if a.stream:
         q = register.start_registration(spark, a.fetches, out, available_now=a.interval is None, interval=a.interval,
                                         max_files_per_trigger=a.max_per_trigger)
@@ -131,6 +133,7 @@ def main(argv: list[str] | None = None) -> None:
     r.add_argument("--stored-voters")
     r.add_argument("--candidates", help="stored candidates; seeded from fetches when empty")
     r.add_argument("--out", required=True)
+    r.add_argument("--database", help="enter the tables in the catalog under this database")
     r.add_argument("--stream", action="store_true")
     r.set_defaults(run=cmd_register)
 

@@ -14,6 +14,7 @@ from ballotline.sinks.tables import read_committed
 from ballotline.sinks.topics import TopicSink, publish
 from ballotline.sources.topics import TopicSource
 from ballotline.streaming import index, record, register, tally
+from ballotline.streaming.ledger import CommittedTable
 
 
 def test_query_writes_the_job_result(spark, sf001, tmp_path):
@@ -125,3 +126,24 @@ def test_index_reads_its_changelog_from_kafka(spark, tmp_path, monkeypatch):
     published = spark.read.parquet(f"{folder}/batch_id=0").select(F.unix_millis("timestamp")).first()[0]
     assert [(row["version"]) for row in out.documents.read(spark).collect()] == [published]
     assert [row["votes"] for row in index.read_index(spark, out).collect()] == [3]
+
+
+def test_declared_tables_have_their_columns_before_and_after_the_first_batch(spark, tmp_path):
+    root = str(tmp_path / "it's here")
+    for _ in range(2):
+        register.declare_tables(spark, root, "election_test")
+    try:
+        votes_table = spark.table("election_test.votes")
+        assert votes_table.count() == 0 and set(schemas.VOTE_FIELDS) <= set(votes_table.columns)
+        assert spark.table("election_test.voters").columns == ["fetch_id", *schemas.VOTER_FIELDS, "batch_id"]
+        row = spark.createDataFrame([("c1",)], "candidate_id string")
+        for field in schemas.CANDIDATE_SCHEMA.fields[1:]:
+            row = row.withColumn(field.name, F.lit(None).cast(field.dataType))
+        CommittedTable(f"{root}/candidates", schemas.CANDIDATE_SCHEMA).commit(row, 4)
+        register.declare_tables(spark, root, "election_test")
+        stored = spark.table("election_test.candidates").select("candidate_id", "batch_id").collect()
+        assert [tuple(row) for row in stored] == [("c1", 4)]
+    finally:
+        for name in ("candidates", "voters", "votes"):
+            spark.sql(f"DROP TABLE election_test.{name}")
+        spark.sql("DROP DATABASE election_test")
