@@ -166,7 +166,8 @@ def rejected_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message one-vote-per-voter refuses, each copy counted, with the reason."""
     # The narrow decoded rows feed both the per-voter summary and the rows
     # joined back to it; keep them for the one write instead of parsing twice.
-    votes = decoded_votes(spark, tables_dir, ["voter_id", "candidate_id"]).persist(StorageLevel.MEMORY_AND_DISK)
+    votes = decoded_votes(spark, tables_dir, ["voter_id", "candidate_id"]).drop("value_text").persist(
+        StorageLevel.MEMORY_AND_DISK)
     try:
         cols = ["partition", "offset", "voter_id", "candidate_id"]
         rejected = first_vote.rejected_votes(votes, _stored_voters(spark, tables_dir), cols)
@@ -206,7 +207,7 @@ def late_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages that arrive more than a minute behind the latest vote time seen before them."""
     # The decoded rows feed the quantile pass and the main pass; keep them
     # for the one write instead of parsing the topic twice.
-    votes = decoded_votes(spark, tables_dir, ["voter_id", "candidate_id", "voting_time"]).persist(
+    votes = decoded_votes(spark, tables_dir, ["voter_id", "candidate_id", "voting_time"]).drop("value_text").persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
         late = arrival.late_rows(votes, ["voter_id", "candidate_id"], delay_seconds=60)

@@ -62,7 +62,7 @@ def first_vote_batch(batch: DataFrame, batch_id: int, out: FirstVoteOutputs) ->
     spark = batch.sparkSession
     if out.accepted.has(spark, batch_id):
         return
-    batch = batch.persist()
+    batch = batch.drop("value_text").persist()
     voters = None
     try:
         voters = batch_voters(batch)
@@ -83,7 +83,7 @@ def judged_first_vote_batch(batch: DataFrame, batch_id: int, out: FirstVoteOutpu
     spark = batch.sparkSession
     if out.accepted.has(spark, batch_id):
         return
-    batch = batch.persist()
+    batch = batch.drop("value_text").persist()
     try:
         out.rejects.commit(batch.where(F.col("reason").isNotNull()), batch_id)
         out.accepted.commit(batch.where(F.col("reason").isNull()), batch_id)

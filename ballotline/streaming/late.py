@@ -49,7 +49,7 @@ def late_batch(batch: DataFrame, batch_id: int, out: LateOutputs, delay_seconds:
     if out.marks.has(spark, batch_id):
         return
     before = out.marks.read(spark, batch_id).agg(F.max("max_voting_time")).first()[0]
-    batch = batch.persist()
+    batch = batch.drop("value_text").persist()
     try:
         late = late_rows(batch, ["voter_id", "candidate_id"], delay_seconds, before=before)
         out.late.commit(late, batch_id)

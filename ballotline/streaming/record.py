@@ -78,7 +78,7 @@ def record_batch(batch: DataFrame, batch_id: int, snapshot: CandidateSnapshot, o
     if not ledger.has(spark, batch_id):
         if not judged:
             batch = batch.dropDuplicates(RECORD_ID)  # a record landed twice is one record
-        batch = batch.persist()
+        batch = batch.drop("value_text").persist()
         voters = None
         try:
             if judged:
