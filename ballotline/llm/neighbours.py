@@ -7,6 +7,9 @@
 * Centroids are found through a graph of near centroids, held in memory.
 * A query reads the lists whose centroid is at most a given ratio farther than
   its nearest one: few where the data are clustered, more where they aren't.
+* That ratio depends on the data and on the number of lists, so it is measured:
+  some queries are compared with all vectors, and the ratio is the smallest that
+  reaches the wanted share of their true neighbours.
 
 Only centroids are broadcast, at most ``MAX_LISTS`` of them.  Lists that outgrow
 a task, such as that of a very common vector, are split into parts.
@@ -31,8 +34,10 @@ K = 20
 LIST_ROWS, MAX_LISTS, SAMPLE_PER_LIST = 2048, 4096, 128
 # Lists that a vector may join, and how much farther than the nearest they may be.
 MAX_COPIES, COPY_RATIO = 2, 1.03
-# A query reads lists up to this much farther than its nearest one.
-READ_RATIO = 1.08
+# Share of the true neighbours to be found, and about how many queries are compared with all vectors to get there.
+RECALL, RECALL_QUERIES = 0.99, 256
+# Ratios count from this share of the data's norm if the nearest centroid is closer.
+LEAST_DISTANCE = 0.01
 GRAPH_LINKS = 16
 PART_ROWS = 16_384
 STRIP = 512
@@ -149,8 +154,52 @@ def fit_lists(ready: DataFrame, rows: int, width: int, norm: float, list_rows: i
     return Lists(centroids, linked(centroids), norm)
 
 
+def relative(distance: np.ndarray, norm: float) -> np.ndarray:
+    """Each row's distances as multiples of the smallest one."""
+    return distance / np.maximum(distance.min(axis=1, keepdims=True), LEAST_DISTANCE * norm)
+
+
+def fit_read_ratio(postings: DataFrame, queries: DataFrame, lists: Lists, width: int, k: int, recall: float) -> float:
+    """The smallest read ratio that finds a share ``recall`` of the queries' k nearest vectors.
+
+    Each query is compared with all of ``postings``.  A neighbour is found if one of its lists is read.
+    """
+    sample = queries.toArrow()
+    q, q_ids = matrix(sample["vector"], width), sample["vec_id"].to_numpy()
+    x = lifted(q, lists.norm, query=True)
+    squares = (x ** 2).sum(axis=1)[:, None] + (lists.centroids ** 2).sum(axis=1) - 2 * x @ lists.centroids.T
+    ratios = relative(np.sqrt(np.maximum(squares, 0)), lists.norm)
+    shared = postings.sparkSession.sparkContext.broadcast((q, q_ids, ratios))
+    held = k * MAX_COPIES  # a vector can be there once per list
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        q, q_ids, ratios = shared.value
+        cost, ids, needs = np.empty((len(q), 0)), np.empty((len(q), 0), np.int64), np.empty((len(q), 0))
+        for batch in batches:
+            new_ids = np.broadcast_to(batch.column("vec_id").to_numpy(), (len(q), batch.num_rows))
+            new_cost = -q @ matrix(batch.column("vector"), width).T
+            new_cost[new_ids == q_ids[:, None]] = np.inf
+            cost, ids = np.concatenate([cost, new_cost], axis=1), np.concatenate([ids, new_ids], axis=1)
+            needs = np.concatenate([needs, ratios[:, batch.column("list").to_numpy()]], axis=1)
+            if cost.shape[1] > held:
+                kept = np.argpartition(cost, held - 1, axis=1)[:, :held]
+                cost, ids, needs = (np.take_along_axis(each, kept, axis=1) for each in (cost, ids, needs))
+        query, column = np.nonzero(np.isfinite(cost))
+        yield pa.RecordBatch.from_arrays([pa.array(q_ids[query]), pa.array(ids[query, column]),
+                                          pa.array(cost[query, column]), pa.array(needs[query, column])],
+                                         names=["query_id", "vec_id", "cost", "needs"])
+
+    found = postings.mapInArrow(best, "query_id bigint, vec_id bigint, cost double, needs double")
+    once = found.groupBy("query_id", "vec_id").agg(F.min("cost").alias("cost"), F.min("needs").alias("needs"))
+    true = once.groupBy("query_id").agg(
+        F.slice(F.sort_array(F.collect_list(F.struct("cost", "vec_id", "needs"))), 1, k).alias("best"))
+    needs = true.select(F.explode("best.needs").alias("needs")).toArrow()["needs"].to_numpy()
+    # The last digits may be rounded differently when the lists are read.
+    return max(1.0, float(np.quantile(needs, recall, method="higher"))) * (1 + 1e-9) if len(needs) else 1.0
+
+
 def nearest(rows: DataFrame, is_query: Column, k: int = K, id_column: str = "vec_id",
-            vector_column: str = "embedding", read_ratio: float = READ_RATIO, list_rows: int = LIST_ROWS) -> DataFrame:
+            vector_column: str = "embedding", recall: float = RECALL, list_rows: int = LIST_ROWS) -> DataFrame:
     """``query_id, rank, vec_id, score``: the k nearest found of all other rows, by inner product.
 
     Scores are exact, on the original vectors.  Vectors that are NULL, zero or
@@ -160,12 +209,15 @@ def nearest(rows: DataFrame, is_query: Column, k: int = K, id_column: str = "vec
     nonzero = F.exists("vector", lambda x: x != 0)
     ready = stored(usable(rows, id_column, vector_column).filter(nonzero), "neighbour-vectors")
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    n, width, longest = ready.agg(F.count("*"), F.max(F.size("vector")), F.max(square)).first()
+    n, width, longest, n_queries = ready.agg(
+        F.count("*"), F.max(F.size("vector")), F.max(square), F.count(F.when(is_query, 1))).first()
     if not n:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     lists = spark.sparkContext.broadcast(fit_lists(ready, n, width, float(np.sqrt(longest)), list_rows))
 
-    def listed(query: bool):
+    def listed(read_ratio: float | None = None):
+        query = read_ratio is not None
+
         def join_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = lists.value
             for batch in batches:
@@ -173,7 +225,7 @@ def nearest(rows: DataFrame, is_query: Column, k: int = K, id_column: str = "vec
                     part = batch.slice(at, STRIP)
                     x = lifted(matrix(part.column("vector"), width), index.norm, query)
                     near, distance = nearest_lists(index, x, len(index.centroids) if query else 2 * MAX_COPIES)
-                    joins = distance <= distance[:, :1] * (read_ratio if query else COPY_RATIO)
+                    joins = relative(distance, index.norm) <= (read_ratio if query else COPY_RATIO)
                     if not query:
                         joins[:, MAX_COPIES:] = False
                     row, column = np.nonzero(joins)
@@ -184,10 +236,13 @@ def nearest(rows: DataFrame, is_query: Column, k: int = K, id_column: str = "vec
         return join_lists
 
     schema = "list int, vec_id bigint, vector array<double>"
-    postings = stored(ready.mapInArrow(listed(query=False), schema), "posting-lists")
+    postings = stored(ready.mapInArrow(listed(), schema), "posting-lists")
+    share = min(1.0, RECALL_QUERIES / max(1, n_queries))
+    tried = ready.filter(is_query).filter(F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(1 << 30)) < share * (1 << 30))
+    read_ratio = fit_read_ratio(postings, tried, lists.value, width, k, recall)
     parts = F.broadcast(postings.groupBy("list").agg(  # one row per list
         F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts")))
-    queries = (ready.filter(is_query).mapInArrow(listed(query=True), schema).join(parts, "list")
+    queries = (ready.filter(is_query).mapInArrow(listed(read_ratio), schema).join(parts, "list")
                .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
     held = postings.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts").cast("int"))
 

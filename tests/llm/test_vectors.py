@@ -75,3 +75,13 @@ def test_neighbours_recall_and_scores(spark):
         assert np.allclose([score for _, score in entries], [vectors[q] @ vectors[i] for i, _ in entries])
         assert entries == sorted(entries, key=lambda entry: (-entry[1], entry[0]))
     assert neighbours.nearest(spark.createDataFrame([], SCHEMA), _is_query()).count() == 0
+
+
+def test_recall_holds_for_evenly_spread_vectors_in_many_lists(spark):
+    x = np.random.default_rng(8).normal(size=(6000, 16))
+    rows = [(i, [float(np.float32(v)) for v in row / np.linalg.norm(row)], 0, "x") for i, row in enumerate(x)]
+    df, wanted = spark.createDataFrame(rows, SCHEMA).repartition(4), _brute(rows)
+    for list_rows in (1500, 100, 20):
+        found = _found(neighbours.nearest(df, _is_query(), list_rows=list_rows))
+        hits = [len({i for i, _ in found[q]} & {i for i, _ in best}) / len(best) for q, best in wanted.items()]
+        assert np.mean(hits) >= 0.97, list_rows
