@@ -4,7 +4,9 @@
   so lists are of similar size.
 * Every vector joins the list of its nearest centroid; one near a boundary also
   joins the other lists that are almost as near.
-* Centroids are found through a graph of near centroids, held in memory.
+* Vectors and queries are compared with every centroid, so the nearest one is
+  always found.  For some thousand centroids one matrix product is faster than
+  a search on a graph of them.
 * A query reads the lists whose centroid is at most a given ratio farther than
   its nearest one: few where the data are clustered, more where they aren't.
 * That ratio depends on the data and on the number of lists, so it is measured:
@@ -38,17 +40,15 @@ MAX_COPIES, COPY_RATIO = 2, 1.03
 RECALL, RECALL_QUERIES = 0.99, 256
 # Ratios count from this share of the data's norm if the nearest centroid is closer.
 LEAST_DISTANCE = 0.01
-GRAPH_LINKS = 16
 PART_ROWS = 16_384
 STRIP = 512
 
 
 @dataclass(frozen=True)
 class Lists:
-    """Centroids, each one's links to near centroids, and the norm all data are lifted to."""
+    """Centroids, and the norm all data are lifted to."""
 
     centroids: np.ndarray
-    links: np.ndarray
     norm: float
 
 
@@ -86,59 +86,20 @@ def balanced_centroids(sample: np.ndarray, count: int) -> np.ndarray:
     return np.stack([part.mean(axis=0) for part in [*done, *(part for _, _, part in parts)]])
 
 
-def linked(centroids: np.ndarray) -> np.ndarray:
-    """For each centroid its nearest others, and two far ones that keep the graph in one piece."""
-    count = len(centroids)
-    squares = (centroids ** 2).sum(axis=1)
-    near = min(GRAPH_LINKS, count - 1)
-    links = np.empty((count, near + 2), dtype=np.int64)
-    for at in range(0, count, STRIP):
-        distance = squares - 2 * centroids[at:at + STRIP] @ centroids.T
-        distance[np.arange(len(distance)), at + np.arange(len(distance))] = np.inf
-        links[at:at + STRIP, :near] = np.argsort(distance, axis=1, kind="stable")[:, :near]
-    links[:, near] = (np.arange(count) + 1) % count
-    links[:, near + 1] = (np.arange(count) * 2 + 1) % count
-    return links
-
+def relative_distances(lists: Lists, x: np.ndarray) -> np.ndarray:
+    """Distances of lifted vectors to all centroids, as multiples of each one's smallest."""
+    squares = (x ** 2).sum(axis=1)[:, None] + (lists.centroids ** 2).sum(axis=1) - 2 * x @ lists.centroids.T
+    distance = np.sqrt(np.maximum(squares, 0))
+    return distance / np.maximum(distance.min(axis=1, keepdims=True), LEAST_DISTANCE * lists.norm)
 
-def nearest_lists(lists: Lists, x: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``width`` nearest centroids of each vector, nearest first, and their distances.
 
-    Best-first search on the graph for all vectors at once: each step follows the
-    links of every vector's nearest centroid not followed yet, until the
-    ``width`` best are all followed.
-    """
-    count = len(lists.centroids)
-    width = min(width, count)
-    squares = (lists.centroids ** 2).sum(axis=1)
-    rows = np.arange(len(x))[:, None]
-    seen = np.zeros((len(x), count), dtype=bool)
-    best = np.full((len(x), width), -1)
-    distance = np.full((len(x), width), np.inf)
-    followed = np.zeros((len(x), width), dtype=bool)
-    fresh = np.broadcast_to(np.unique(np.linspace(0, count - 1, 8).astype(np.int64)), (len(x), min(8, count)))
-    while True:
-        new = ~seen[rows, fresh]
-        seen[rows, fresh] = True
-        far = squares[fresh] - 2 * np.einsum("qd,qld->ql", x, lists.centroids[fresh])
-        # A centroid linked twice in one step counts once.
-        order = np.argsort(fresh, axis=1, kind="stable")
-        twice = np.zeros_like(new)
-        ordered = np.take_along_axis(fresh, order, axis=1)
-        np.put_along_axis(twice, order[:, 1:], ordered[:, 1:] == ordered[:, :-1], axis=1)
-        far = np.where(new & ~twice, far, np.inf)
-        every = np.concatenate([distance, far], axis=1)
-        keep = np.argsort(every, axis=1, kind="stable")[:, :width]
-        best = np.take_along_axis(np.concatenate([best, fresh], axis=1), keep, axis=1)
-        followed = np.take_along_axis(np.concatenate([followed, np.zeros_like(new)], axis=1), keep, axis=1)
-        distance = np.take_along_axis(every, keep, axis=1)
-        open_ = ~followed & np.isfinite(distance)
-        if not open_.any():
-            break
-        following = np.argmax(open_, axis=1)
-        followed[rows[:, 0], following] = True
-        fresh = lists.links[np.maximum(best[rows[:, 0], following], 0)]
-    return best, np.sqrt(np.maximum(distance + (x ** 2).sum(axis=1)[:, None], 0))
+def lists_to_join(lists: Lists, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of ``x`` and the lists they join: the nearest, and up to ``MAX_COPIES`` in all that are almost as near."""
+    ratios = relative_distances(lists, x)
+    copies = min(MAX_COPIES, ratios.shape[1])
+    near = np.argpartition(ratios, copies - 1, axis=1)[:, :copies]
+    row, place = np.nonzero(np.take_along_axis(ratios, near, axis=1) <= COPY_RATIO)
+    return row, near[row, place]
 
 
 def fit_lists(ready: DataFrame, rows: int, width: int, norm: float, list_rows: int = LIST_ROWS) -> Lists:
@@ -150,13 +111,7 @@ def fit_lists(ready: DataFrame, rows: int, width: int, norm: float, list_rows: i
     sample = matrix(chosen.select("vector").toArrow()["vector"], width)
     if not len(sample):
         sample = matrix(ready.select("vector").limit(1).toArrow()["vector"], width)
-    centroids = balanced_centroids(lifted(sample, norm), count)
-    return Lists(centroids, linked(centroids), norm)
-
-
-def relative(distance: np.ndarray, norm: float) -> np.ndarray:
-    """Each row's distances as multiples of the smallest one."""
-    return distance / np.maximum(distance.min(axis=1, keepdims=True), LEAST_DISTANCE * norm)
+    return Lists(balanced_centroids(lifted(sample, norm), count), norm)
 
 
 def fit_read_ratio(postings: DataFrame, queries: DataFrame, lists: Lists, width: int, k: int, recall: float) -> float:
@@ -166,9 +121,7 @@ def fit_read_ratio(postings: DataFrame, queries: DataFrame, lists: Lists, width:
     """
     sample = queries.toArrow()
     q, q_ids = matrix(sample["vector"], width), sample["vec_id"].to_numpy()
-    x = lifted(q, lists.norm, query=True)
-    squares = (x ** 2).sum(axis=1)[:, None] + (lists.centroids ** 2).sum(axis=1) - 2 * x @ lists.centroids.T
-    ratios = relative(np.sqrt(np.maximum(squares, 0)), lists.norm)
+    ratios = relative_distances(lists, lifted(q, lists.norm, query=True))
     shared = postings.sparkSession.sparkContext.broadcast((q, q_ids, ratios))
     held = k * MAX_COPIES  # a vector can be there once per list
 
@@ -224,14 +177,11 @@ def nearest(rows: DataFrame, is_query: Column, k: int = K, id_column: str = "vec
                 for at in range(0, batch.num_rows, STRIP):
                     part = batch.slice(at, STRIP)
                     x = lifted(matrix(part.column("vector"), width), index.norm, query)
-                    near, distance = nearest_lists(index, x, len(index.centroids) if query else 2 * MAX_COPIES)
-                    joins = relative(distance, index.norm) <= (read_ratio if query else COPY_RATIO)
-                    if not query:
-                        joins[:, MAX_COPIES:] = False
-                    row, column = np.nonzero(joins)
+                    row, column = (np.nonzero(relative_distances(index, x) <= read_ratio) if query
+                                   else lists_to_join(index, x))
                     taken = part.take(pa.array(row))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(near[row, column].astype(np.int32)), taken.column("vec_id"), taken.column("vector")],
+                        [pa.array(column.astype(np.int32)), taken.column("vec_id"), taken.column("vector")],
                         names=["list", "vec_id", "vector"])
         return join_lists
 

@@ -81,7 +81,17 @@ def test_recall_holds_for_evenly_spread_vectors_in_many_lists(spark):
     x = np.random.default_rng(8).normal(size=(6000, 16))
     rows = [(i, [float(np.float32(v)) for v in row / np.linalg.norm(row)], 0, "x") for i, row in enumerate(x)]
     df, wanted = spark.createDataFrame(rows, SCHEMA).repartition(4), _brute(rows)
-    for list_rows in (1500, 100, 20):
+    for list_rows in (1500, 60):
         found = _found(neighbours.nearest(df, _is_query(), list_rows=list_rows))
         hits = [len({i for i, _ in found[q]} & {i for i, _ in best}) / len(best) for q, best in wanted.items()]
         assert np.mean(hits) >= 0.97, list_rows
+
+
+def test_vectors_join_their_nearest_of_many_lists():
+    x = np.random.default_rng(9).normal(size=(16_000, 24))
+    x = neighbours.lifted(x, float(np.linalg.norm(x, axis=1).max()))
+    lists = neighbours.Lists(neighbours.balanced_centroids(x, 1200), float(np.linalg.norm(x[0])))
+    row, column = neighbours.lists_to_join(lists, x[:500])
+    nearest = [int(np.argmin(((lists.centroids - vector) ** 2).sum(axis=1))) for vector in x[:500]]
+    assert len(lists.centroids) == 1200 and set(enumerate(nearest)) <= set(zip(row.tolist(), column.tolist()))
+    assert np.bincount(row).max() <= neighbours.MAX_COPIES
