@@ -14,7 +14,8 @@
   reaches the wanted share of their true neighbours.
 
 Only centroids are broadcast, at most ``MAX_LISTS`` of them.  Lists that outgrow
-a task, such as that of a very common vector, are split into parts.
+a task, such as that of a very common vector, are split into parts, and so are
+the queries that read them.
 """
 
 from __future__ import annotations
@@ -40,7 +41,8 @@ MAX_COPIES, COPY_RATIO = 2, 1.03
 RECALL, RECALL_QUERIES = 0.99, 256
 # Ratios count from this share of the data's norm if the nearest centroid is closer.
 LEAST_DISTANCE = 0.01
-PART_ROWS = 16_384
+# Vectors and queries of one list that meet in one task.
+PART_ROWS, QUERY_ROWS = 16_384, 8192
 STRIP = 512
 
 
@@ -151,6 +153,28 @@ def fit_read_ratio(postings: DataFrame, queries: DataFrame, lists: Lists, width:
     return max(1.0, float(np.quantile(needs, recall, method="higher"))) * (1 + 1e-9) if len(needs) else 1.0
 
 
+MEETING = ("list", "part", "query_block")
+
+
+def meetings(postings: DataFrame, queries: DataFrame, part_rows: int = PART_ROWS,
+             query_rows: int = QUERY_ROWS) -> tuple[DataFrame, DataFrame]:
+    """Both tables with the keys ``MEETING``, under which each query meets each vector of its lists once.
+
+    A list's vectors and its queries are dealt by hashes of their ids into as many blocks as their numbers need.
+    """
+    def dealt(rows: DataFrame, size: int, name: str) -> DataFrame:
+        return rows.groupBy("list").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
+
+    # One row per list; those that no query reads are left out.
+    counts = F.broadcast(dealt(postings, part_rows, "parts").join(dealt(queries, query_rows, "query_blocks"), "list"))
+    part, block = (F.pmod(F.xxhash64("vec_id"), count).cast("int") for count in ("parts", "query_blocks"))
+    held = (postings.join(counts, "list").withColumn("part", part)
+            .withColumn("query_block", F.explode(F.sequence(F.lit(0), F.col("query_blocks") - 1))))
+    asked = (queries.join(counts, "list").withColumn("query_block", block)
+             .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
+    return held, asked
+
+
 def nearest(rows: DataFrame, is_query: Column, k: int = K, id_column: str = "vec_id",
             vector_column: str = "embedding", recall: float = RECALL, list_rows: int = LIST_ROWS) -> DataFrame:
     """``query_id, rank, vec_id, score``: the k nearest found of all other rows, by inner product.
@@ -190,11 +214,8 @@ def nearest(rows: DataFrame, is_query: Column, k: int = K, id_column: str = "vec
     share = min(1.0, RECALL_QUERIES / max(1, n_queries))
     tried = ready.filter(is_query).filter(F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(1 << 30)) < share * (1 << 30))
     read_ratio = fit_read_ratio(postings, tried, lists.value, width, k, recall)
-    parts = F.broadcast(postings.groupBy("list").agg(  # one row per list
-        F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts")))
-    queries = (ready.filter(is_query).mapInArrow(listed(read_ratio), schema).join(parts, "list")
-               .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
-    held = postings.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts").cast("int"))
+    queries = stored(ready.filter(is_query).mapInArrow(listed(read_ratio), schema), "list-queries")
+    held, asked = meetings(postings, queries)
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         right = right.sort_by("vec_id")
@@ -220,6 +241,6 @@ def nearest(rows: DataFrame, is_query: Column, k: int = K, id_column: str = "vec
             [("query_id", pa.int64()), ("entries", pa.list_(pa.struct([("cost", pa.float64()), ("vec_id", pa.int64())])))]
         ).empty_table()
 
-    found = queries.groupBy("list", "part").cogroup(renamed(held).groupBy("list", "part")).applyInArrow(
+    found = asked.groupBy(*MEETING).cogroup(renamed(held).groupBy(*MEETING)).applyInArrow(
         search, "query_id bigint, entries array<struct<cost:double,vec_id:bigint>>")
     return merged_lists(found, k, "double")

@@ -95,3 +95,14 @@ def test_vectors_join_their_nearest_of_many_lists():
     nearest = [int(np.argmin(((lists.centroids - vector) ** 2).sum(axis=1))) for vector in x[:500]]
     assert len(lists.centroids) == 1200 and set(enumerate(nearest)) <= set(zip(row.tolist(), column.tolist()))
     assert np.bincount(row).max() <= neighbours.MAX_COPIES
+
+
+def test_queries_of_a_common_list_are_dealt_over_tasks(spark):
+    rows = spark.range(3000).selectExpr("if(id % 10 = 0, 1, 0) list", "id vec_id", "array(1D) vector")
+    queries = rows.filter("vec_id % 3 = 0")
+    held, asked = neighbours.meetings(rows, queries, part_rows=500, query_rows=100)
+    for table, most in ((held, 1000), (asked, 200)):
+        assert table.groupBy(*neighbours.MEETING).count().agg(F.max("count")).first()[0] <= most
+    met = asked.select(*neighbours.MEETING, F.col("vec_id").alias("query_id")).join(held, [*neighbours.MEETING])
+    wanted = queries.select("list", F.col("vec_id").alias("query_id")).join(rows, "list")
+    assert met.count() == met.select("query_id", "vec_id").distinct().count() == wanted.count()
