@@ -126,9 +126,13 @@ CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 MENTIONS = [
     ("cc0", "cc0", r"cc0(?: 1 0)?", 0.8),
     ("public-domain", "domain", r"(?:in|into|to) the public domain", 0.7),
-    ("gpl", "gpl", r"gpl ?v?(?: ?[23](?: 0)?)?", 0.6),
-    ("lgpl", "lgpl", r"lgpl ?v?(?: ?[23](?: [01])?)?", 0.6),
-    ("agpl", "agpl", r"agpl ?v?(?: ?3(?: 0)?)?", 0.6),
+    ("gpl", "gpl", r"gpl(?: v? ?[123](?: 0)?)?", 0.6),
+    ("lgpl", "lgpl", r"lgpl(?: v? ?[23](?: [01])?)?", 0.6),
+    ("agpl", "agpl", r"agpl(?: v? ?[13](?: 0)?)?", 0.6),
+    # Written in one word, as in GPLv3 or LGPLv2.1, each is a keyword of its own.
+    *[(family, f"{family}{joined}", rf"{family}{joined}(?: [01])?", 0.6) for family in ("gpl", "lgpl", "agpl")
+      for joined in ("v1", "v2", "v3", "1", "2", "3")],
+    *[(family, f"{family}v", rf"{family}v(?: [123](?: [01])?)?", 0.6) for family in ("gpl", "lgpl", "agpl")],
     ("copyright-notice", "copyright", r"copyright (?:c |© )?(?:19|20)\d\d", 0.5),
     ("reserved", "reserved", r"all rights reserved", 0.5),
     ("reserved", "réservés", r"tous droits réservés", 0.5),
