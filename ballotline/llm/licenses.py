@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import bisect
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ballotline.llm.license_rules import signatures
+from ballotline.llm.license_rules import identifier_labels, signatures
 from ballotline.llm.tables import small_batches
 
 # Phrases reported at every place, whatever the rules make of it, and their labels.
@@ -25,6 +25,10 @@ BASE_CONFIDENCE = 0.5
 # ASCII letters become lower case, digits stay, other ASCII separates words; further characters belong to words.
 WORD_BYTES = bytes(byte + 32 if 65 <= byte <= 90 else byte if byte > 127 or chr(byte).isalnum() else 32
                    for byte in range(256))
+# What stands before a licence expression and between its identifiers, and identifiers that a project made up itself.
+PREFIX = re.compile(r"(?<= )spdx licen[cs]e identifier ")
+OPERATOR = re.compile(r" (?:or|and|with) ")
+CUSTOM = re.compile(r"licenseref(?: \w+){1,8}?(?= (?:or|and|with) )|licenseref \w+")
 _SPAN = "array<struct<label:string,start:bigint,end:bigint,confidence:double>>"
 
 
@@ -37,7 +41,20 @@ class Scanner:
 
         self.rules = [(rule, compiled(rule.pattern)) for rule in signatures()]
         self.base = [(phrase.split()[0].encode(), compiled(phrase), label) for phrase, label in base.items()]
-        self.keywords = {rule.keyword.encode() for rule, _ in self.rules} | {word for word, _, _ in self.base}
+        self.keywords = {rule.keyword.encode() for rule, _ in self.rules} | {word for word, _, _ in self.base} | {b"spdx"}
+        self.labels = identifier_labels()
+        self.identifier = re.compile(rf"(?:{'|'.join(sorted(self.labels, key=len, reverse=True))})(?= )")
+
+    def _identifiers(self, line: str) -> Iterator[tuple[int, int, str]]:
+        """Start, end and label of every identifier in expressions such as "MIT OR (Apache-2.0 AND ISC)"."""
+        for prefix in PREFIX.finditer(line):
+            start, at = prefix.span()
+            while name := self.identifier.match(line, at) or CUSTOM.match(line, at):
+                yield start, name.end(), self.labels.get(name[0], "licenseref")
+                operator = OPERATOR.match(line, name.end())
+                if not operator:
+                    break
+                start = at = operator.end()
 
     def __call__(self, text: str | None) -> tuple[int, list[dict], list[dict]]:
         """Number of words, places of the base phrases, and surviving detections."""
@@ -47,17 +64,21 @@ class Scanner:
             return len(words), [], []
         line = f" {b' '.join(words).decode('utf-8', 'replace')} "
 
-        def spans(pattern: re.Pattern, label: str, confidence: float) -> Iterator[dict]:
+        def placed(found: Iterable[tuple[int, int, str]], confidence: float) -> Iterator[dict]:
             at, word = 0, -1
-            for match in pattern.finditer(line):
-                word += line.count(" ", at, match.start())
-                at = match.start()
-                yield {"label": label, "start": word, "end": word + match[0].strip().count(" ") + 1,
+            for start, end, label in found:
+                word += line.count(" ", at, start)
+                at = start
+                yield {"label": label, "start": word, "end": word + line[start:end].strip().count(" ") + 1,
                        "confidence": confidence}
 
+        def spans(pattern: re.Pattern, label: str, confidence: float) -> Iterator[dict]:
+            return placed(((*match.span(), label) for match in pattern.finditer(line)), confidence)
+
         places = [span for word, pattern, label in self.base if word in present
                   for span in spans(pattern, label, BASE_CONFIDENCE)]
-        found = [span for rule, pattern in self.rules if rule.keyword.encode() in present
+        found = list(placed(self._identifiers(line), 1.0)) if b"spdx" in present else []
+        found += [span for rule, pattern in self.rules if rule.keyword.encode() in present
                  for span in spans(pattern, rule.label, rule.confidence)]
         return len(words), places, _uncontained(found)
 
