@@ -50,18 +50,19 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS, seed: int
     return int(np.packbits(2 * ones > count, bitorder="little").view(np.uint64)[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id, fingerprint``, the 64 bits as a signed long."""
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, keys: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, further long columns ``keys``, and ``fingerprint``, the 64 bits as a signed long."""
+    names = ["doc_id", *keys]
     small_batches(docs.sparkSession)
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = np.array([fingerprint(text, shingle_words) for text in batch.column("text").to_pylist()], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(bits.view(np.int64))],
-                                             names=["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, names), pa.array(bits.view(np.int64))],
+                                             names=[*names, "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        compute, "doc_id bigint, fingerprint bigint")
+    return docs.select(*[F.col(name).cast("long").alias(name) for name in names], "text").mapInArrow(
+        compute, ", ".join(f"{name} bigint" for name in [*names, "fingerprint"]))
 
 
 def _tile_shifts(radius: int) -> list[int]:
@@ -197,9 +198,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius:
 def representatives(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest doc_id; columns stay.
 
-    Rows that repeat the chosen doc_id count once.  Rows without a doc_id are kept.
+    Rows are told apart by their doc_id and a hash of their text, so unrelated
+    texts that share a doc_id are all kept, and rows without a doc_id are grouped
+    too.  They represent a group only if none of its rows has a doc_id.
     """
-    kept = (near_duplicates(docs, shingle_words, radius).filter("doc_id = component_id")
-            .select(F.col("doc_id").alias("kept_id")).distinct())
-    named = docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.filter(docs["doc_id"].isNull()))
+    keyed = docs.withColumn("_text_hash", F.xxhash64("text"))
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("_text_hash").alias("text_hash"))
+    marked = fingerprints(keyed, shingle_words, ("_text_hash",))
+    # Fingerprints are their own ids here, as one doc_id may have several.
+    distinct = stored(marked.groupBy("fingerprint").agg(F.min(row).alias("row"))
+                      .withColumn("id", F.col("fingerprint")), "distinct-fingerprints")
+    joined = components(links(distinct, radius))
+    kept = stored(distinct.join(joined, "id", "left").groupBy(F.coalesce("component", "id").alias("group"))
+                  .agg(F.min("row").alias("row")).select("row.doc_id", "row.text_hash"), "representatives")
+    chosen = keyed["doc_id"].cast("long").eqNullSafe(kept["doc_id"]) & (keyed["_text_hash"] == kept["text_hash"])
+    return keyed.join(kept, chosen, "left_semi").dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash")
