@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballotline.llm import (exact_search, licenses, mixing, neighbours, packing, quality, repeats, secrets,
-                            simhash, token_counts)
+from ballotline.llm import (exact_search, languages, lexical_search, licenses, mixing, neighbours, packing, quality,
+                            repeats, secrets, simhash, token_counts)
 from ballotline.llm.bpe import tokenizer_file
 from ballotline.llm.tables import read
 from ballotline.session import configure
@@ -75,3 +75,14 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words the mix takes of every document, by its source's target."""
     sizes = mixing.stored(mixing.sized(_table(spark, tables_dir, "documents")), "document-sizes")
     return mixing.source_mix(sizes, mixing.mixing_plan(sizes))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's language, from trees fitted to documents outside the held-out fold."""
+    docs = _table(spark, tables_dir, "documents")
+    return languages.predicted(docs, languages.fit_languages(languages.training_rows(docs)))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that score highest for each benchmark item."""
+    return lexical_search.ranked_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
