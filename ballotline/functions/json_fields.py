@@ -20,6 +20,11 @@ from ballotline.functions.times import parse_vote_time
 CORRUPT = "_corrupt_record"
 _PARSED = "__parsed"
 
+# Standard JSON only, and a flag for text that isn't.
+PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
+
+_END = "end of message"
+
 # JSON types a text member may hold: a string, or an explicit null.
 _TEXT_KINDS = ["STRING", "VOID"]
 
@@ -37,8 +42,13 @@ def parse_schema(fields: list[str]) -> T.StructType:
 
 
 def one_value(text: Column) -> Column:
-    """Whether the text holds exactly one JSON value; parsers alone stop at its end and accept what follows."""
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+    """Whether the text holds exactly one JSON value; parsers alone stop at its end and accept what follows.
+
+    A mark is set after the text, and both are read as a list: the mark is its
+    second entry only if the text is one whole value.
+    """
+    marked = F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))
+    return F.coalesce(F.get_json_object(marked, "$[1]") == _END, F.lit(False))
 
 
 def with_members(df: DataFrame, text_col: str, fields: list[str], keep: list[str]) -> DataFrame:
@@ -58,9 +68,7 @@ def with_members(df: DataFrame, text_col: str, fields: list[str], keep: list[str
     text = F.col(text_col)
     parsed_df = df.select(
         *keep, text.alias("__text"),
-        F.from_json(text, parse_schema(fields),
-                    {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
-                     "allowSingleQuotes": "false"}).alias(_PARSED),
+        F.from_json(text, parse_schema(fields), PARSE_OPTIONS).alias(_PARSED),
         one_value(text).alias("__one"),
     )
     parsed = F.col(_PARSED)

@@ -11,6 +11,7 @@ import json
 
 from ballotline.operators.decode import decode_votes, quarantine
 from ballotline.operators.constraints import stored_vote_weight
+from ballotline.plans import live, voter_topic, votes
 from ballotline.sources.topics import text_records
 from tests.builders import record, records_df, vote_value
 
@@ -72,3 +73,20 @@ def test_default_vote_weight(spark):
     rows = text_records(records_df(spark, [record(v, i, i) for i, v in enumerate(values)]))
     out = {r.offset: r.stored_vote for r in stored_vote_weight(rows, "value", ["offset"]).collect()}
     assert out == {0: 0, 1: None, 2: 0, 3: None}
+
+
+def test_text_around_an_object_is_refused_everywhere(spark, tmp_path):
+    good = vote_value("V1", "female", "C0", "2024-01-01 10:00:00")
+    # Made-up faults: text after the object, two objects, brackets that close a list the parser opened, single quotes.
+    faulty = [good + tail for tail in ("]", "] junk", " xyz", good, "," + good, "],[", ",")] + [good.replace('"', "'"), f"[{good}]"]
+    rows = records_df(spark, [record(v, i, i) for i, v in enumerate([good, f" {good}\n"] + faulty)])
+    rows.write.parquet(f"{tmp_path}/vote_messages")
+    rows.write.parquet(f"{tmp_path}/voter_messages")
+    bad = set(range(2, 2 + len(faulty)))
+    for job in (votes.decode_votes, voter_topic.decode_voters):
+        assert {r.offset for r in job(spark, str(tmp_path)).where("corrupt").collect()} == bad
+    for job in (votes.malformed_votes, voter_topic.malformed_voter_messages, live.stream_malformed_votes):
+        assert {(r.offset, r.reason) for r in job(spark, str(tmp_path)).collect()} == {(i, "unparseable") for i in bad}
+    assert {r.offset for r in votes.default_vote_weight(spark, str(tmp_path)).collect()} == {0, 1}
+    parsed = votes.schemaless_votes(spark, str(tmp_path)).where("doc IS NOT NULL").select("offset").collect()
+    assert {r.offset for r in parsed} == {0, 1, max(bad)}  # a list is one JSON value too
