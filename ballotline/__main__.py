@@ -53,12 +53,9 @@ def _topic(path: str | None, name: str, a) -> TopicSource:
 def cmd_register(a) -> None:
     spark = _spark()
     stored = spark.read.schema(schemas.VOTER_SCHEMA).parquet(a.stored_voters) if a.stored_voters else None
-    out = register.RegistrationOutputs.under(a.out, stored)
+    out = register.RegistrationOutputs.under(a.out, stored, a.database)
     if a.kafka_servers:
         out = replace(out, topic=TopicSink("voters_topic", kafka_servers=a.kafka_servers))
-    register.create_tables(spark, a.out)
-    if a.database:
-        register.declare_tables(spark, a.out, a.database)
     if a.stream:
         q = register.start_registration(spark, a.fetches, out, available_now=a.interval is None, interval=a.interval,
                                         max_files_per_trigger=a.max_per_trigger)

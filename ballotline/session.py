@@ -6,6 +6,7 @@ Times are read and written as UTC, so the session zone is pinned to UTC.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -56,3 +57,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_work_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def database_of(folder: str) -> str:
+    """A catalog name for the tables of one run, taken from its work folder."""
+    return re.sub(r"\W", "_", folder.rstrip("/").rpartition("/")[2])

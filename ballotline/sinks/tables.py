@@ -23,20 +23,27 @@ def write_table(df: DataFrame, path: str) -> str:
     return path
 
 
+def sql_text(text: str) -> str:
+    """``text`` as a SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def declare_table(spark: SparkSession, name: str, folder: str, schema: T.StructType,
                   defaults: dict[str, str] | None = None) -> None:
     """Enter the committed table in ``folder`` in the session's catalog as ``name`` if that is absent.
 
-    It can be queried with its columns before anything is stored.  ``defaults``
-    gives columns their default as SQL.  Spark finds new batches by their
-    folders; a session that has read the table needs ``REFRESH TABLE`` to see them.
+    The table has exactly the columns of ``schema``, whatever else its files
+    hold, and can be queried before anything is stored.  ``defaults`` gives
+    columns their default as SQL, for rows inserted without them.  A session
+    that has read the table needs ``REFRESH TABLE`` to see batches committed since.
     """
     files.mkdirs(spark, folder)
     columns = [f"`{field.name}` {field.dataType.simpleString()}"
                + (f" DEFAULT {defaults[field.name]}" if field.name in (defaults or {}) else "")
-               for field in schema.fields] + ["batch_id bigint"]
-    location = folder.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(columns)}) USING parquet LOCATION '{location}'")
+               for field in schema.fields]
+    # Looking files up recursively keeps the batches' folder names from becoming a column.
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(columns)}) USING parquet "
+              f"OPTIONS (recursiveFileLookup 'true') LOCATION {sql_text(folder)}")
 
 
 def batch_path(table: str, batch_id: int) -> str:

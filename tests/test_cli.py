@@ -128,22 +128,26 @@ def test_index_reads_its_changelog_from_kafka(spark, tmp_path, monkeypatch):
     assert [row["votes"] for row in index.read_index(spark, out).collect()] == [3]
 
 
-def test_declared_tables_have_their_columns_before_and_after_the_first_batch(spark, tmp_path):
+def test_declared_tables_take_batches_and_rows_from_sql(spark, tmp_path):
     root = str(tmp_path / "it's here")
     for _ in range(2):
-        register.declare_tables(spark, root, "election_test")
+        register.create_tables(spark, root, "election_test")
     try:
-        votes_table = spark.table("election_test.votes")
-        assert votes_table.count() == 0 and set(schemas.VOTE_FIELDS) <= set(votes_table.columns)
-        assert spark.table("election_test.voters").columns == ["fetch_id", *schemas.VOTER_FIELDS, "batch_id"]
+        for name, (_, schema, _) in register.CATALOG_TABLES.items():
+            empty = spark.table(f"election_test.{name}")
+            assert empty.columns == schema.fieldNames() and empty.count() == 0
         row = spark.createDataFrame([("c1",)], "candidate_id string")
         for field in schemas.CANDIDATE_SCHEMA.fields[1:]:
             row = row.withColumn(field.name, F.lit(None).cast(field.dataType))
         CommittedTable(f"{root}/candidates", schemas.CANDIDATE_SCHEMA).commit(row, 4)
-        register.declare_tables(spark, root, "election_test")
-        stored = spark.table("election_test.candidates").select("candidate_id", "batch_id").collect()
-        assert [tuple(row) for row in stored] == [("c1", 4)]
+        spark.catalog.refreshTable("election_test.candidates")
+        spark.sql("INSERT INTO election_test.votes (candidate_id, voter_id) VALUES ('c1', 'v1')")
+        spark.sql("INSERT INTO election_test.votes (candidate_id, voter_id, vote) VALUES ('c1', 'v2', NULL)")
+        register.create_tables(spark, root, "election_test")
+        assert [tuple(row) for row in spark.table("election_test.candidates").select("candidate_id").collect()] == [("c1",)]
+        stored = spark.table("election_test.votes").orderBy("voter_id").collect()
+        assert [(row.voter_id, row.vote) for row in stored] == [("v1", 0), ("v2", None)]
     finally:
-        for name in ("candidates", "voters", "votes"):
+        for name in register.CATALOG_TABLES:
             spark.sql(f"DROP TABLE election_test.{name}")
         spark.sql("DROP DATABASE election_test")
