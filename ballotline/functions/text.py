@@ -28,6 +28,17 @@ def postal_address(number: Column, street: Column, city: Column, state: Column,
                     F.lit(", "), state, F.lit(", "), country)
 
 
+def state_and_country(address: Column) -> tuple[Column, Column]:
+    """The last two parts of an address written by :func:`postal_address`.
+
+    Street names may hold commas of their own, so the parts are taken from the
+    end.  Both are NULL for an address with fewer than four parts.
+    """
+    parts = F.split(address, ", ", -1)
+    whole = F.size(parts) >= 4
+    return (F.when(whole, F.try_element_at(parts, F.lit(-2))), F.when(whole, F.try_element_at(parts, F.lit(-1))))
+
+
 def too_long(value: Column, limit: int) -> Column:
     """True when the text has more than ``limit`` characters (not bytes); NULL passes."""
     return F.coalesce(F.char_length(value) > F.lit(limit), F.lit(False))

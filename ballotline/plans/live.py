@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ballotline import schemas, session
-from ballotline.plans.sql_text import UTF8_TEXT
+from ballotline.plans.sql_text import DECODED_VOTES, UTF8_TEXT
 from ballotline.plans.votes import DISTINCT_VOTERS_RSD, VOTES_BY_GENDER_SQL, VOTES_PER_CANDIDATE_SQL
 from ballotline.sinks.topics import TopicSink
 from ballotline.sources.tables import table_path
 from ballotline.sources.topics import TopicSource, read_record_stream, text_records
-from ballotline.streaming import distinct, tally as live
+from ballotline.streaming import distinct, tally as live, timeline
 from ballotline.streaming.runner import await_all, start_parquet_append
 
 
@@ -136,3 +136,25 @@ def stream_approx_distinct_voters(spark: SparkSession, tables_dir: str) -> DataF
     q = distinct.start_estimates(spark, vote_topic(tables_dir), sink, f"{work}/checkpoint", DISTINCT_VOTERS_RSD)
     await_all([q])
     return distinct.final_estimates(spark, sink)
+
+
+def stream_votes_over_time(spark: SparkSession, tables_dir: str, window: str = timeline.WINDOW) -> DataFrame:
+    """Votes per candidate in each quarter hour of voting time, with running totals, late votes included."""
+    session.configure(spark)
+    work = session.fresh_work_dir(spark, "stream_votes_over_time")
+    sink = TopicSink("votes_over_time", folder=f"{work}/topic")
+    await_all([timeline.start_timeline(spark, vote_topic(tables_dir), sink, f"{work}/checkpoint", window)])
+    return timeline.timeline(spark, sink)
+
+
+STREAM_VOTES_OVER_TIME_SQL = f"""
+SELECT window_start, candidate_id, votes,
+       CAST(SUM(votes) OVER (PARTITION BY candidate_id ORDER BY window_start) AS BIGINT) AS total
+FROM (
+  SELECT time_bucket(INTERVAL 15 MINUTE, voting_time) AS window_start, candidate_id,
+         CAST(coalesce(SUM(vote), 0) AS BIGINT) AS votes
+  FROM ({DECODED_VOTES}) AS d
+  WHERE voting_time IS NOT NULL AND candidate_id IS NOT NULL
+  GROUP BY ALL
+) AS w
+"""

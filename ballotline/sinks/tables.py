@@ -50,6 +50,12 @@ def batch_path(table: str, batch_id: int) -> str:
     return f"{table.rstrip('/')}/batch_id={int(batch_id)}"
 
 
+def next_batch_id(spark: SparkSession, table: str) -> int:
+    """One above the highest batch id committed to ``table``."""
+    names = [name for name in files.list_names(spark, table) if name.startswith("batch_id=")]
+    return max((int(name.partition("=")[2]) for name in names), default=-1) + 1
+
+
 def is_committed(spark: SparkSession, table: str, batch_id: int) -> bool:
     return files.exists(spark, batch_path(table, batch_id))
 
