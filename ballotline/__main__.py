@@ -107,11 +107,11 @@ def cmd_index(a) -> None:
 
 
 def cmd_query(a) -> None:
-    from ballotline.plans import (assignment, election, indexing, ledger, live, profiles, recording,
-                                  registration, voter_topic, votes)
+    from ballotline.plans import (assignment, catalog, election, indexing, ledger, live, profiles, recording, recovery,
+                                  registration, results, voter_topic, voters, votes)
     spark = _spark()
     for module in (votes, voter_topic, profiles, assignment, ledger, live, recording, registration,
-                   indexing, election):
+                   indexing, election, catalog, results, voters, recovery):
         fn = getattr(module, a.name, None)
         if callable(fn) and not a.name.startswith("_"):
             fn(spark, a.tables).write.mode("errorifexists").parquet(a.output)

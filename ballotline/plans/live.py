@@ -17,7 +17,7 @@ from ballotline.plans.votes import DISTINCT_VOTERS_RSD, VOTES_BY_GENDER_SQL, VOT
 from ballotline.sinks.topics import TopicSink
 from ballotline.sources.tables import table_path
 from ballotline.sources.topics import TopicSource, read_record_stream, text_records
-from ballotline.streaming import distinct, tally as live, timeline
+from ballotline.streaming import archive, distinct, tally as live, timeline
 from ballotline.streaming.runner import await_all, start_parquet_append
 
 
@@ -158,3 +158,20 @@ FROM (
   GROUP BY ALL
 ) AS w
 """
+
+
+def archive_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both topics archived as they arrive, one row per record, in a table split by topic and day."""
+    session.configure(spark)
+    work = session.fresh_work_dir(spark, "archive_topics")
+    kept = archive.archive_table(f"{work}/records")
+    topics = [TopicSource(path=table_path(tables_dir, name)) for name in ("voter_messages", "vote_messages")]
+    await_all([archive.start_archive(spark, topics, kept, f"{work}/checkpoint")])
+    return kept.read(spark).select(*archive.ARCHIVE_FIELDS)
+
+
+ARCHIVE_TOPICS_SQL = """
+SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp",
+       "timestampType", key, value, CAST(timezone('UTC', "timestamp") AS DATE) AS day
+FROM (SELECT * FROM voter_messages UNION ALL BY NAME SELECT * FROM vote_messages) AS r
+"""

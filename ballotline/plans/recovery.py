@@ -1,23 +1,26 @@
-"""Restart and replay runs of the library's streaming jobs over the stored tables.
+"""Recovery runs: a job is stopped and restarted, or gets a batch twice, over a topic landed in portions.
 
-Each run lands the stored topic as separate files (the input rows are only
-split, never changed), drives the library job over them and returns what the
-job published or stored.
+Each run returns what the job published or stored, which must equal an
+uninterrupted run.  They rehearse a failure on a copy of the production topics
+before an election, and restore the stored tables from the topics after one.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballotline import session
+from ballotline import schemas, session
 from ballotline.operators.decode import decode_voters
 from ballotline.operators.enrich import CandidateSnapshot
-from ballotline.plans.common import table
-from ballotline.plans.votes import VOTES_PER_CANDIDATE_SQL
+from ballotline.operators.first_vote import first_rows
+from ballotline.plans.common import decoded_voters, decoded_votes, table
+from ballotline.plans.sql_text import DECODED_VOTERS, DECODED_VOTES
+from ballotline.plans.votes import FIRST_VOTES_SQL, VOTES_PER_CANDIDATE_SQL
 from ballotline.sinks.index import IndexSettings
 from ballotline.sources.topics import TopicSource
-from ballotline.streaming import index, record, tally as live
+from ballotline.streaming import index, record, register, tally as live
 
 # Where a topic is cut: this fraction of the way from its first to its last
 # record time.  Both the Spark run and the SQL use the same rule.
@@ -131,3 +134,52 @@ def replay_from_earliest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 REPLAY_FROM_EARLIEST_SQL = VOTES_PER_CANDIDATE_SQL
+
+
+def restored(voter_records: DataFrame, vote_records: DataFrame) -> dict[str, DataFrame]:
+    """The voters, votes and candidates tables as the decoded records of both topics tell them.
+
+    A voter's details come together from one record: a readable one before a
+    corrupt one, then the earliest, the voter topic first.  A voter's vote is the
+    first one that arrived.
+    """
+    order = ["corrupt", "timestamp", "from_votes", "partition", "offset"]
+    told = (voter_records.withColumn("from_votes", F.lit(False)).select(*order, *schemas.VOTER_FIELDS)
+            .unionByName(vote_records.withColumn("from_votes", F.lit(True)).select(*order, *schemas.VOTER_FIELDS)))
+    votes = first_rows(vote_records, "voter_id", schemas.ARRIVAL_ORDER, schemas.LEDGER_FIELDS)
+    candidates = first_rows(vote_records, "candidate_id", ["corrupt", *schemas.ARRIVAL_ORDER], schemas.CANDIDATE_FIELDS)
+    return {"voters": first_rows(told, "voter_id", order, schemas.VOTER_FIELDS).select(*schemas.VOTER_FIELDS),
+            "votes": votes.select(*schemas.LEDGER_FIELDS), "candidates": candidates.select(*schemas.CANDIDATE_FIELDS)}
+
+
+def restore_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the election's tables from the two topics; returns each restored voter with the restored vote."""
+    session.configure(spark)
+    root = session.fresh_work_dir(spark, "restore_tables")
+    database = session.database_of(root)
+    register.create_tables(spark, root, database)
+    votes = decoded_votes(spark, tables_dir).drop("value_text").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for name, rows in restored(decoded_voters(spark, tables_dir), votes).items():
+            rows.write.insertInto(f"{database}.{name}")
+    finally:
+        votes.unpersist()
+    cast = spark.table(f"{database}.votes").withColumn("cast", F.lit(True))
+    return spark.table(f"{database}.voters").join(cast, "voter_id", "left").select(
+        *schemas.VOTER_FIELDS, F.col("cast").isNotNull().alias("voted"), "candidate_id", "voting_time", "vote")
+
+
+RESTORE_TABLES_SQL = f"""
+WITH t AS (
+  SELECT corrupt, "timestamp", false AS from_votes, "partition", "offset", {", ".join(schemas.VOTER_FIELDS)}
+  FROM ({DECODED_VOTERS}) AS a
+  UNION ALL
+  SELECT corrupt, "timestamp", true, "partition", "offset", {", ".join(schemas.VOTER_FIELDS)} FROM ({DECODED_VOTES}) AS b
+),
+v AS (
+  SELECT * FROM t WHERE voter_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY voter_id ORDER BY corrupt, "timestamp", from_votes, "partition", "offset") = 1
+)
+SELECT {", ".join("v." + c for c in schemas.VOTER_FIELDS)}, f.voter_id IS NOT NULL AS voted, f.candidate_id, f.voting_time, f.vote
+FROM v LEFT JOIN ({FIRST_VOTES_SQL}) AS f ON f.voter_id = v.voter_id
+"""

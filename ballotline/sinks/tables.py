@@ -60,10 +60,11 @@ def is_committed(spark: SparkSession, table: str, batch_id: int) -> bool:
     return files.exists(spark, batch_path(table, batch_id))
 
 
-def commit_batch(df: DataFrame, table: str, batch_id: int) -> bool:
+def commit_batch(df: DataFrame, table: str, batch_id: int, split_by: list[str] = ()) -> bool:
     """Store ``df`` as batch ``batch_id`` of ``table`` unless already stored.
 
-    Returns True when this call stored it.  With a single writer per table
+    ``split_by`` names columns that get a folder per value.  Returns True when
+    this call stored the batch.  With a single writer per table
     and an atomic rename, a replayed batch id adds nothing.
     """
     spark = df.sparkSession
@@ -71,7 +72,7 @@ def commit_batch(df: DataFrame, table: str, batch_id: int) -> bool:
     if files.exists(spark, target):
         return False
     staging = f"{table.rstrip('/')}/_staging/{int(batch_id)}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(staging)
+    df.write.mode("errorifexists").partitionBy(*split_by).parquet(staging)
     moved = files.rename(spark, staging, target)
     if not moved:
         files.remove_own(spark, staging)

@@ -21,16 +21,17 @@ from ballotline.sinks.tables import batch_path, commit_batch, is_committed, read
 
 @dataclass(frozen=True)
 class CommittedTable:
-    """A folder of committed micro-batches with a declared row schema."""
+    """A folder of committed micro-batches with a declared row schema, split into folders by some columns if named."""
 
     folder: str
     schema: T.StructType
+    split_by: tuple[str, ...] = ()
 
     def create_if_absent(self, spark: SparkSession) -> None:
         files.mkdirs(spark, self.folder)
 
     def commit(self, df: DataFrame, batch_id: int) -> bool:
-        return commit_batch(df.select(*self.schema.fieldNames()), self.folder, batch_id)
+        return commit_batch(df.select(*self.schema.fieldNames()), self.folder, batch_id, self.split_by)
 
     def has(self, spark: SparkSession, batch_id: int) -> bool:
         return is_committed(spark, self.folder, batch_id)
