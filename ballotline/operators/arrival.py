@@ -12,9 +12,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballotline import schemas
+from ballotline.operators.broadcast import bounded_broadcast
 
 POSITION = schemas.ARRIVAL_ORDER
 
+# Most hashes of repeated messages sent to every task, at 8 bytes each.
+MAX_HASHES_BROADCAST = 2_000_000
+
 
 def _with_bucket(records: DataFrame, bounds: list[float]) -> DataFrame:
     """Add ``__bucket``, the index of the arrival bucket holding ``__ts``.
@@ -85,11 +89,16 @@ def late_rows(decoded: DataFrame, carry: list[str], delay_seconds: int = 60,
 def duplicate_deliveries(records: DataFrame) -> DataFrame:
     """Groups of records with the same key and value bytes, delivered twice or more.
 
-    Two partial aggregates: first per landed record (absorbs re-landed copies
-    on the map side), then per (key, value).  copies counts rows, records
-    counts distinct (partition, offset).
+    First only hashes are counted, one number per message; messages whose hash
+    occurs once are dropped where they lie if the others' hashes can be
+    broadcast.  The rest is compared byte for byte, in two partial aggregates:
+    per landed record (absorbs re-landed copies on the map side), then per (key,
+    value).  copies counts rows, records counts distinct (partition, offset).
     """
-    per_record = (records.groupBy("key", "value", "topic", "partition", "offset")
+    hashed = records.withColumn("__hash", F.xxhash64("key", "value"))
+    repeated = hashed.groupBy("__hash").agg(F.count(F.lit(1)).alias("__n")).where("__n > 1").select("__hash")
+    suspects = hashed.join(bounded_broadcast(repeated, MAX_HASHES_BROADCAST), "__hash", "left_semi")
+    per_record = (suspects.groupBy("key", "value", "topic", "partition", "offset")
                   .agg(F.count(F.lit(1)).alias("copies"),
                        F.min("timestamp").alias("first_timestamp"),
                        F.max("timestamp").alias("last_timestamp")))

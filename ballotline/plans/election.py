@@ -39,7 +39,7 @@ def end_to_end_election(spark: SparkSession, tables_dir: str) -> DataFrame:
     candidates = table(spark, tables_dir, "candidates")
 
     registration = reg.RegistrationOutputs.under(root, table(spark, tables_dir, "registered_voters"))
-    reg.register(spark, fetches, registration)
+    reg.run_registration_stream(spark, table_path(tables_dir, "profile_responses"), registration)
     seeded = reg.seed_if_empty(spark, candidates, fetches,
                                CommittedTable(f"{root}/candidates", schemas.CANDIDATE_SCHEMA))
     ballot = candidates.unionByName(seeded)

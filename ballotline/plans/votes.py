@@ -144,7 +144,7 @@ def _stored_voters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def first_vote_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first message of each voter not already in the ledger."""
-    votes = decoded_votes(spark, tables_dir)
+    votes = decoded_votes(spark, tables_dir, [c for c in FIRST_VOTE_COLUMNS if c in VOTE_COLUMNS])
     accepted = first_vote.accepted_votes(votes, _stored_voters(spark, tables_dir), FIRST_VOTE_COLUMNS)
     return accepted.select(*FIRST_VOTE_COLUMNS)
 

@@ -22,6 +22,9 @@ _FIRST_OFFSET = 1 << 44
 _TASK_BITS = 20
 _ROW_BITS = 33  # of monotonically_increasing_id
 
+# Kafka messages carry the micro-batch that published them.
+BATCH_HEADER = "batch_id"
+
 
 @dataclass(frozen=True)
 class TopicSink:
@@ -62,7 +65,8 @@ def publish(messages: DataFrame, sink: TopicSink, batch_id: int) -> bool:
     """
     key = F.col("key").cast("binary") if "key" in messages.columns else F.lit(None).cast("binary")
     if sink.kafka_servers:
-        (messages.select(key.alias("key"), F.col("value").cast("binary").alias("value"))
+        header = F.struct(F.lit(BATCH_HEADER).alias("key"), F.lit(str(int(batch_id))).cast("binary").alias("value"))
+        (messages.select(key.alias("key"), F.col("value").cast("binary").alias("value"), F.array(header).alias("headers"))
          .write.format("kafka")
          .option("kafka.bootstrap.servers", sink.kafka_servers)
          .option("topic", sink.topic)

@@ -22,7 +22,7 @@ from ballotline.operators.decode import decode_votes
 from ballotline.operators.first_vote import accepted_votes, rejected_votes
 from ballotline.sources.topics import TopicSource, read_record_stream
 from ballotline.streaming.keyed_first_vote import KEYED_CONF, RECORD_COORDINATES, STRATEGIES, judged_stream
-from ballotline.streaming.ledger import CommittedTable, batch_voters, reject_schema, restrict_to_batch
+from ballotline.streaming.ledger import CommittedTable, held_votes, reject_schema
 from ballotline.streaming.runner import start_with_state_partitions, trigger_options
 
 FIRST_VOTE_COLUMNS = schemas.FIRST_VOTE_COLUMNS
@@ -49,12 +49,6 @@ class FirstVoteOutputs:
         return FirstVoteOutputs(stored, CommittedTable(f"{root}/accepted", ACCEPTED_VOTE_SCHEMA),
                                 CommittedTable(f"{root}/rejected", VOTE_REJECTS), f"{root}/checkpoint")
 
-    def voter_ids(self, spark: SparkSession, below_batch: int) -> DataFrame:
-        ids = self.accepted.read(spark, below_batch).select("voter_id")
-        if self.stored is not None:
-            ids = self.stored.select("voter_id").unionByName(ids)
-        return ids
-
 
 def first_vote_batch(batch: DataFrame, batch_id: int, out: FirstVoteOutputs) -> None:
     """Accept each voter's earliest message in the batch unless the voter
@@ -63,18 +57,14 @@ def first_vote_batch(batch: DataFrame, batch_id: int, out: FirstVoteOutputs) ->
     if out.accepted.has(spark, batch_id):
         return
     batch = batch.drop("value_text").persist()
-    voters = None
+    held = held_votes(batch, out.stored, out.accepted.read(spark, batch_id))
     try:
-        voters = batch_voters(batch)
-        held = restrict_to_batch(out.voter_ids(spark, batch_id), voters)
-        stored = None if out.stored is None else restrict_to_batch(out.stored.select("voter_id"), voters)
-        earlier = restrict_to_batch(out.accepted.read(spark, batch_id).select("voter_id"), voters)
-        out.rejects.commit(rejected_votes(batch, stored, ["partition", "offset", "voter_id", "candidate_id"], earlier),
-                           batch_id)
+        rejected = rejected_votes(batch, held.where("before_run"), ["partition", "offset", "voter_id", "candidate_id"],
+                                  held.where("NOT before_run"))
+        out.rejects.commit(rejected, batch_id)
         out.accepted.commit(accepted_votes(batch, held, FIRST_VOTE_COLUMNS), batch_id)
     finally:
-        if voters is not None:
-            voters.unpersist()
+        held.unpersist()
         batch.unpersist()
 
 

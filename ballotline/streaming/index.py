@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ballotline import schemas, session
 from ballotline.operators.changelog import latest_per_group
 from ballotline.sinks.index import IndexSettings, bulk_bodies, documents, send_bulk
-from ballotline.sinks.topics import TopicSink
+from ballotline.sinks.topics import BATCH_HEADER, TopicSink
 from ballotline.sources.topics import TopicSource, read_record_stream
 from ballotline.streaming.ledger import CommittedTable
 from ballotline.streaming.runner import await_all, trigger_options
@@ -56,12 +56,15 @@ def changelog_stream(spark: SparkSession, changelog: TopicSink, max_per_trigger:
 
     ``max_per_trigger`` bounds a micro-batch, in records for Kafka and files for
     folders.  A Kafka topic's partitions each count their own offsets, so there
-    the time of publication, in milliseconds, takes the offset's place.
+    the id of the micro-batch that published an update takes the offset's place:
+    a batch holds a group once, and later batches hold later totals.
     """
     if changelog.kafka_servers:
         records = read_record_stream(spark, TopicSource(
-            topic=changelog.topic, kafka_servers=changelog.kafka_servers, max_records_per_trigger=max_per_trigger))
-        return records.select(F.col("value").cast("string").alias("value"), F.unix_millis("timestamp").alias("offset"))
+            topic=changelog.topic, kafka_servers=changelog.kafka_servers, max_records_per_trigger=max_per_trigger,
+            options={"includeHeaders": "true"}))
+        batch = F.filter("headers", lambda header: header["key"] == BATCH_HEADER)[0]["value"]
+        return records.select(F.col("value").cast("string").alias("value"), batch.cast("string").cast("long").alias("offset"))
     schema = T.StructType(list(schemas.RECORD_SCHEMA.fields) + [T.StructField("batch_id", T.LongType())])
     reader = spark.readStream.schema(schema).option("ignoreMissingFiles", "true")
     if max_per_trigger:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ballotline import schemas
+from ballotline.operators.broadcast import bounded_broadcast
 from ballotline.sinks import files
 from ballotline.sinks.tables import batch_path, commit_batch, is_committed, read_committed
 
@@ -51,21 +52,6 @@ class Ledger:
     stored: DataFrame | None
     appended: CommittedTable
 
-    def stored_ids(self) -> DataFrame | None:
-        """Voter ids whose votes were stored before the run."""
-        return None if self.stored is None else self.stored.select("voter_id")
-
-    def appended_ids(self, spark: SparkSession, below_batch: int | None = None) -> DataFrame:
-        """Voter ids whose votes this run committed before batch ``below_batch``."""
-        return self.appended.read(spark, below_batch).select("voter_id")
-
-    def voter_ids(self, spark: SparkSession, below_batch: int | None = None) -> DataFrame:
-        """Voter ids already holding a vote before batch ``below_batch``."""
-        ids = self.appended.read(spark, below_batch).select("voter_id")
-        if self.stored is not None:
-            ids = self.stored.select("voter_id").unionByName(ids)
-        return ids
-
     def rows(self, spark: SparkSession) -> DataFrame:
         """The whole ledger: stored rows, then appended rows, four columns."""
         added = self.appended.read(spark).select(*schemas.LEDGER_FIELDS)
@@ -95,23 +81,18 @@ def reject_schema(columns: list[tuple[str, T.DataType]]) -> T.StructType:
 MAX_BATCH_VOTERS_BROADCAST = 2_000_000
 
 
-def batch_voters(batch: DataFrame, max_rows: int = MAX_BATCH_VOTERS_BROADCAST) -> DataFrame | None:
-    """The batch's distinct voter ids, persisted, or None when there are more than ``max_rows``."""
-    voters = batch.select("voter_id").where(F.col("voter_id").isNotNull()).distinct().persist()
-    if voters.limit(max_rows + 1).count() > max_rows:
-        voters.unpersist()
-        return None
-    return voters
-
-
-def restrict_to_batch(ids: DataFrame, voters: DataFrame | None) -> DataFrame:
-    """The ledger ``ids`` that also occur in the batch.
+def held_votes(batch: DataFrame, stored: DataFrame | None, appended: DataFrame,
+               max_rows: int = MAX_BATCH_VOTERS_BROADCAST) -> DataFrame:
+    """``voter_id, before_run`` of the batch's voters who already hold a vote, persisted.
 
-    The batch's distinct voter ids are broadcast into a semi-join, so the
-    ledger's id column is scanned where it lies and never shuffled; the
-    result is small and the checks that follow join it cheaply.  Without a
-    bounded set of batch voters the ids are returned whole.
+    ``stored`` votes are from before the run, ``appended`` ones from its earlier
+    batches.  All checks of a batch use this small table, so the ledger is read
+    once per batch.  The batch's distinct voter ids are broadcast into a
+    semi-join up to ``max_rows``: the ledger's id column is then scanned where
+    it lies and never shuffled.
     """
-    if voters is None:
-        return ids
-    return ids.join(F.broadcast(voters), "voter_id", "left_semi")
+    ids = appended.select("voter_id", F.lit(False).alias("before_run"))
+    if stored is not None:
+        ids = stored.select("voter_id", F.lit(True).alias("before_run")).unionByName(ids)
+    voters = batch.select("voter_id").where(F.col("voter_id").isNotNull()).distinct()
+    return ids.join(bounded_broadcast(voters, max_rows), "voter_id", "left_semi").persist()

@@ -34,8 +34,7 @@ from ballotline.operators.first_vote import accepted_votes, rejected_votes
 from ballotline.sinks.tables import is_committed
 from ballotline.sinks.topics import TopicSink, json_value, publish
 from ballotline.sources.topics import TopicSource, read_record_streams
-from ballotline.streaming.ledger import (CommittedTable, Ledger, batch_voters, reject_schema, restrict_to_batch,
-                                        vote_record_schema)
+from ballotline.streaming.ledger import CommittedTable, Ledger, held_votes, reject_schema, vote_record_schema
 from ballotline.streaming.keyed_first_vote import KEYED_CONF, RECORD_COORDINATES, STRATEGIES, judged_stream
 from ballotline.streaming.runner import await_all, start_with_state_partitions, trigger_options
 
@@ -79,28 +78,24 @@ def record_batch(batch: DataFrame, batch_id: int, snapshot: CandidateSnapshot, o
         if not judged:
             batch = batch.dropDuplicates(RECORD_ID)  # a record landed twice is one record
         batch = batch.drop("value_text").persist()
-        voters = None
+        held = None
         try:
             if judged:
                 rejected = batch.where(F.col("reason").isNotNull()).select("partition", "offset", "voter_id", "reason")
                 accepted = batch.where(F.col("reason").isNull())
                 rejected = rejected.dropDuplicates(RECORD_ID).join(accepted.select(*RECORD_ID), RECORD_ID, "left_anti")
             else:
-                voters = batch_voters(batch)
-                held = restrict_to_batch(out.ledger.voter_ids(spark, below_batch=batch_id), voters)
-                stored = out.ledger.stored_ids()
-                rejected = rejected_votes(
-                    batch, None if stored is None else restrict_to_batch(stored, voters),
-                    ["partition", "offset", "voter_id"],
-                    restrict_to_batch(out.ledger.appended_ids(spark, below_batch=batch_id), voters))
+                held = held_votes(batch, out.ledger.stored, ledger.read(spark, batch_id))
+                rejected = rejected_votes(batch, held.where("before_run"), ["partition", "offset", "voter_id"],
+                                          held.where("NOT before_run"))
                 accepted = accepted_votes(batch, held, schemas.VOTER_FIELDS + ["partition", "offset"])
             out.rejects.commit(rejected, batch_id)
             now = F.lit(clock()).cast("timestamp")
             votes = stamp(snapshot.enrich(accepted), now)
             ledger.commit(votes, batch_id)
         finally:
-            if voters is not None:
-                voters.unpersist()
+            if held is not None:
+                held.unpersist()
             batch.unpersist()
     # A folder topic knows which batches it holds.  Kafka may get a batch again,
     # so a tally of that topic has to count each voter once.

@@ -116,15 +116,8 @@ def start_tally(spark: SparkSession, source: TopicSource, out: TallyOutputs,
     started = []
     for name in which:
         agg, sink = aggregates[name]
-        writer = agg.writeStream.outputMode("update").option(
-            "checkpointLocation", f"{out.checkpoints}/{name}")
-        if sink.kafka_servers:
-            writer = (tally.tally_message(agg).writeStream.outputMode("update")
-                      .option("checkpointLocation", f"{out.checkpoints}/{name}")
-                      .format("kafka").option("kafka.bootstrap.servers", sink.kafka_servers)
-                      .option("topic", sink.topic))
-        else:
-            writer = writer.foreachBatch(_changelog_writer(sink))
+        writer = (agg.writeStream.outputMode("update").option("checkpointLocation", f"{out.checkpoints}/{name}")
+                  .foreachBatch(_changelog_writer(sink)))
         trig = trigger_options(available_now, interval)
         if trig:
             writer = writer.trigger(**trig)

@@ -117,14 +117,14 @@ def test_index_reads_its_changelog_from_kafka(spark, tmp_path, monkeypatch):
 
     def landed(spark, source):
         asked.append(source)
-        return spark.readStream.schema(schemas.RECORD_SCHEMA).parquet(f"{folder}/batch_id=0")
+        landed = spark.readStream.schema(schemas.RECORD_SCHEMA).parquet(f"{folder}/batch_id=0")
+        return landed.withColumn("headers", F.expr("array(struct('batch_id' AS key, CAST('12' AS BINARY) AS value))"))
 
     monkeypatch.setattr(index, "read_record_stream", landed)
     out = index.IndexOutputs.under(str(tmp_path / "index"))
     index.run_index(spark, TopicSink("votes_per_candidate", kafka_servers=BROKER), out)
-    assert asked == [TopicSource(topic="votes_per_candidate", kafka_servers=BROKER)]
-    published = spark.read.parquet(f"{folder}/batch_id=0").select(F.unix_millis("timestamp")).first()[0]
-    assert [(row["version"]) for row in out.documents.read(spark).collect()] == [published]
+    assert asked == [TopicSource(topic="votes_per_candidate", kafka_servers=BROKER, options={"includeHeaders": "true"})]
+    assert [row["version"] for row in out.documents.read(spark).collect()] == [12]
     assert [row["votes"] for row in index.read_index(spark, out).collect()] == [3]
 
 

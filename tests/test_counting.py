@@ -13,7 +13,7 @@ from ballotline.operators.decode import decode_votes
 from ballotline.plans import ledger, live, results
 from ballotline.sinks.topics import TopicSink
 from ballotline.sources.topics import TopicSource
-from ballotline.streaming import archive, repair, timeline
+from ballotline.streaming import archive, first_vote, repair, timeline
 from ballotline.streaming.runner import await_all
 from tests.builders import BASE, candidates_df, record, records_df, vote_value
 
@@ -93,3 +93,20 @@ def test_components_follow_chains_and_hubs(spark):
     links = spark.createDataFrame(chain + hub + [(7, 7), (900, 900), (None, 3)], "a long, b long")
     found = {row.id: row.component for row in components(links).collect()}
     assert found == dict.fromkeys(range(41), 0) | dict.fromkeys(range(500, 560), 500) | {900: 900}
+
+
+def test_a_batch_reads_the_ledger_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    stored = spark.range(50).selectExpr("CAST(id AS STRING) AS voter_id").mapInArrow(counted, "voter_id string")
+    votes = records_df(spark, [_vote(voter, "C0", offset) for offset, voter in enumerate(["7", "7", "70", "71", "71", None])])
+    out = first_vote.FirstVoteOutputs.under(str(tmp_path), stored)
+    first_vote.first_vote_batch(decode_votes(votes, keep=["partition", "offset", "timestamp"]), 0, out)
+    assert read.value == 50
+    assert {row.voter_id for row in out.accepted.read(spark).collect()} == {"70", "71"}
+    assert sorted(row.reason for row in out.rejects.read(spark).collect()) == ["already_stored"] * 2 + ["no_voter", "repeat"]
