@@ -65,10 +65,15 @@ def highest_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exact_search.top_products(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % QUERY_EVERY == 0)
 
 
-def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's secrets, each distinct text scanned once."""
+def document_secrets(spark: SparkSession, tables_dir: str, ledger_folder: str | None = None) -> DataFrame:
+    """Every document's secrets, each distinct text scanned once.
+
+    With ``ledger_folder`` what was scanned is remembered there, and the next
+    run scans only texts and rules that are new.
+    """
     docs = _table(spark, tables_dir, "documents")
-    return secrets.finding_digest(secrets.findings(docs, secrets.updated_ledger(docs)))
+    ledger = secrets.kept_ledger(docs, ledger_folder) if ledger_folder else secrets.updated_ledger(docs)
+    return secrets.finding_digest(secrets.findings(docs, ledger))
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,8 +5,9 @@ text.  A text like the good examples compresses better with the first one.  The
 difference of the two compressed sizes, per byte of text, is turned into a
 probability by a logistic curve fitted to further labelled texts.
 
-Only the fit sees a bounded sample; every whole text is scored, in its own task,
-with nothing shuffled.
+Only the fit sees a bounded sample of texts, and those whole: they are compressed
+in tasks, and pieces from anywhere in them make the dictionaries.  Every text is
+scored whole, in its own task, with nothing shuffled.
 """
 
 from __future__ import annotations
@@ -22,17 +23,17 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ballotline.llm.tables import small_batches
+from ballotline.llm.tables import small_batches, stored
 
 # Each piece is compressed on its own, so that a long text can't fall back on
 # its own history and the dictionaries count all the way through.
 PIECE_BYTES = 1024
 DICTIONARY_BYTES = 112_640
 LEVEL = 3
-# Bounds of the fit: labelled texts per class for the dictionaries, for the curve, and characters of each.
+# Bounds of the fit, per class: labelled texts for the dictionaries, pieces of them, and texts for the curve.
 DICTIONARY_TEXTS = 1000
+DICTIONARY_PIECES = 5000
 CURVE_TEXTS = 1500
-FIT_CHARS = 20_000
 ACCEPT_AT = 0.7
 
 
@@ -81,33 +82,47 @@ def _fit_curve(differences: np.ndarray, labels: np.ndarray) -> tuple[float, floa
     return float(w[0]) / scale, float(w[1])
 
 
-def fit_quality(labelled: DataFrame, dictionary_texts: int = DICTIONARY_TEXTS, curve_texts: int = CURVE_TEXTS,
-                fit_chars: int = FIT_CHARS) -> QualityModel | None:
+def fit_quality(labelled: DataFrame, dictionary_texts: int = DICTIONARY_TEXTS,
+                dictionary_pieces: int = DICTIONARY_PIECES) -> QualityModel | None:
     """Fit on the rows of ``training_rows``; None unless both classes have texts.
 
-    ``fit_chars`` characters of each text reach the driver.
+    In order of a hash of their ids, up to ``dictionary_texts`` texts of a class
+    train its dictionary and the others the curve.  Only ids, the chosen pieces
+    and one number per text reach the driver.
     """
-    rows = labelled.filter(F.length("text") > 0).select(
-        "doc_id", "quality", "class_rows", F.substring("text", 1, fit_chars).alias("text")).collect()
-    rows.sort(key=lambda row: zlib.crc32(str(row["doc_id"]).encode()))
-    texts = {quality: [row["text"] for row in rows if row["quality"] == quality] for quality in (0, 1)}
-    counts = {row["quality"]: row["class_rows"] for row in rows}
-    if not texts[0] or not texts[1]:
+    small_batches(labelled.sparkSession)
+    labelled = stored(labelled.filter(F.length("text") > 0), "labelled-texts")
+    turns, counts = {0: [], 1: []}, {}
+    for doc_id, quality, class_rows in labelled.select("doc_id", "quality", "class_rows").collect():
+        turns[quality].append(zlib.crc32(str(doc_id).encode()))
+        counts[quality] = class_rows
+    if not turns[0] or not turns[1]:
         return None
-    dictionaries, rest = {}, {}
-    for quality, of_class in texts.items():
+    turn, dictionaries, curve = F.crc32(F.col("doc_id").cast("string")), {}, []
+    for quality, of_class in turns.items():
         # Few labels: a third of them still goes to the curve.
         cut = min(dictionary_texts, max(1, len(of_class) * 2 // 3))
-        rest[quality] = of_class[cut:] or of_class
-        dictionaries[quality] = _train([piece for text in of_class[:cut] for piece in _pieces(text.encode("utf-8", "replace"))])
-    difference = _Difference(dictionaries[1], dictionaries[0])
-    x = {quality: [difference(text) for text in of_class] for quality, of_class in rest.items()}
-    slope, offset = _fit_curve(np.array(x[0] + x[1]), np.array([0.0] * len(x[0]) + [1.0] * len(x[1])))
+        last = sorted(of_class)[cut - 1]
+        rows = labelled.filter(F.col("quality") == quality)
+        dictionaries[quality] = _train(_chosen_pieces(rows.filter(turn <= last), dictionary_pieces))
+        curve.append(rows.filter(turn > last) if max(of_class) > last else rows)
+    differences = _differences(dictionaries[1], dictionaries[0])(F.col("text"))
+    found = curve[0].unionByName(curve[1]).select(differences, "quality").toArrow()
+    x, y = (column.to_numpy().astype(float) for column in found.columns)
+    slope, offset = _fit_curve(x, y)
     # The sample holds as many of either class as the bound allows; shift the curve back to their true shares.
-    offset += math.log(counts[1] / counts[0]) - math.log(len(x[1]) / len(x[0]))
+    offset += math.log(counts[1] / counts[0]) - math.log(y.sum() / (len(y) - y.sum()))
     return QualityModel(dictionaries[1], dictionaries[0], slope, offset)
 
 
+def _chosen_pieces(rows: DataFrame, count: int) -> list[bytes]:
+    """Up to ``count`` pieces of the whole texts, chosen by their hash."""
+    data = F.col("text").cast("binary")
+    starts = F.sequence(F.lit(1), F.octet_length("text"), F.lit(PIECE_BYTES))
+    pieces = rows.select(F.explode(F.transform(starts, lambda start: F.substring(data, start, F.lit(PIECE_BYTES)))).alias("piece"))
+    return [row.piece for row in pieces.orderBy(F.xxhash64("piece"), "piece").limit(count).collect()]
+
+
 def _train(samples: list[bytes]) -> bytes:
     """A trained dictionary, or the samples themselves where they are too few to train on."""
     size = min(DICTIONARY_BYTES, max(1024, sum(map(len, samples)) // 4))
@@ -125,14 +140,20 @@ def quality_score(text: Column, model: QualityModel | None) -> Column:
     if model is None:
         return F.lit(0.5)
 
+    exponent = model.slope * _differences(model.good, model.bad)(text) + model.offset
+    return 1 / (1 + F.exp(-F.greatest(F.least(exponent, F.lit(700.0)), F.lit(-700.0))))
+
+
+def _differences(good: bytes, bad: bytes):
+    """``_Difference`` as a function of a text column."""
+
     @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        difference = _Difference(model.good, model.bad)
+    def difference(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        of_text = _Difference(good, bad)
         for texts in batches:
-            x = model.slope * np.array([difference(text) for text in texts], dtype=float) + model.offset
-            yield pd.Series(1 / (1 + np.exp(-np.clip(x, -700, 700))))
+            yield pd.Series([of_text(text) for text in texts], dtype=float)
 
-    return score(text)
+    return difference
 
 
 def training_rows(docs: DataFrame, labels: DataFrame, per_class: int = DICTIONARY_TEXTS + CURVE_TEXTS) -> DataFrame:

@@ -17,8 +17,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ballotline.llm.tables import stored
+from ballotline.sinks.tables import commit_batch, next_batch_id, read_committed
 
 
 @dataclass(frozen=True)
@@ -118,6 +120,19 @@ def updated_ledger(docs: DataFrame, ledger: DataFrame | None = None, rules: Sequ
     return new if ledger is None else ledger.unionByName(new)
 
 
+def kept_ledger(docs: DataFrame, folder: str, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """``updated_ledger`` for a ledger that is kept in ``folder`` between runs, or started there.
+
+    Texts and rule versions that earlier runs have scanned aren't scanned again.
+    Each run adds one committed batch, so a run that fails half-way adds nothing.
+    """
+    spark = docs.sparkSession
+    schema = T.StructType.fromDDL(f"blob_id string, rules array<string>, spans {_SPANS}")
+    known = read_committed(spark, folder, schema).drop("batch_id")
+    commit_batch(scan_unseen(docs, known, rules), folder, next_batch_id(spark, folder))
+    return read_committed(spark, folder, schema).drop("batch_id")
+
+
 def findings(docs: DataFrame, ledger: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """``doc_id, spans`` for every document: what the ledger has for its text under these rules.
 
