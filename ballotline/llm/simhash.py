@@ -18,7 +18,7 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballotline.llm.tables import small_batches, stored
@@ -31,6 +31,8 @@ LOWER = bytes(byte + 32 if 65 <= byte <= 90 else byte for byte in range(256))
 STRIP = 1 << 14
 # Cells of one comparison.
 CELLS = 1 << 21
+# Fingerprints of a tile, and fingerprints to compare them with, that meet in one group; larger tiles are split.
+HOME_ROWS, VISITING_ROWS = 1 << 15, 1 << 18
 
 
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS, seed: int = SEED) -> int:
@@ -110,18 +112,46 @@ def _thinned(count: int, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.n
     return linked, root[linked]
 
 
-def links(distinct: DataFrame, radius: int = RADIUS) -> DataFrame:
+def _places(tiles: DataFrame, shifts: Column, home_rows: int, visiting_rows: int) -> DataFrame:
+    """``tile, blocks, parts``: how far each tile's fingerprints, and those visiting it, are split.
+
+    ``tiles`` counts the fingerprints per tile.  Bit counts allow at most 17 ** 4 tiles.
+    """
+    met = tiles.withColumn("shift", F.explode(shifts)).groupBy((F.col("own") + F.col("shift")).alias("tile")).agg(
+        F.sum(F.when(F.col("shift") == 0, F.col("count"))).alias("home"), F.sum("count").alias("all"))
+    return met.filter("home > 0").select("tile", F.ceil(F.col("home") / home_rows).cast("int").alias("blocks"),
+                                         F.ceil(F.col("all") / visiting_rows).cast("int").alias("parts"))
+
+
+def links(distinct: DataFrame, radius: int = RADIUS, home_rows: int = HOME_ROWS,
+          visiting_rows: int = VISITING_ROWS) -> DataFrame:
     """``a, b``: links between ``id``s of distinct ``fingerprint``s at most ``radius`` bits apart.
 
-    Links are thinned within each tile; no connection is lost.
+    Links are thinned within each tile; no connection is lost.  Tiles with more
+    than ``home_rows`` or ``visiting_rows`` fingerprints are dealt over several
+    groups, in which every pair still meets.
     """
     quarter = [F.bit_count(F.shiftright("fingerprint", 16 * i).bitwiseAND(F.lit(0xFFFF))).cast("long") + radius
                for i in range(4)]
     tile = sum((F.shiftleft(part, 8 * i) for i, part in enumerate(quarter)), F.lit(0).cast("long"))
     shifts = F.array(*[F.lit(shift).cast("long") for shift in [0, *_tile_shifts(radius)]])
-    sent = (distinct.withColumn("own", tile).withColumn("shift", F.explode(shifts))
-            .select((F.col("own") + F.col("shift")).alias("tile"), (F.col("shift") != 0).alias("visits"),
-                    "id", "fingerprint"))
+    owned = distinct.select("id", "fingerprint", tile.alias("own"))
+    places = F.broadcast(_places(owned.groupBy("own").count(), shifts, home_rows, visiting_rows))
+
+    block, part = (F.pmod(F.xxhash64("id", F.lit(name)), F.col(name)).cast("int") for name in ("blocks", "parts"))
+    blocks, parts = (F.sequence(F.lit(0), F.col(name) - 1) for name in ("blocks", "parts"))
+
+    def group(block: Column, part: Column, visits: bool) -> Column:
+        return F.struct(F.xxhash64("tile", block, part).alias("tile"), F.lit(visits).alias("visits"))
+
+    # A fingerprint stays in its own block, for every part of the visitors, and visits the tile's later blocks.
+    at_home = F.concat(F.transform(parts, lambda p: group(block, p, False)),
+                       F.transform(F.filter(blocks, lambda b: b > block), lambda b: group(b, part, True)))
+    visiting = F.transform(blocks, lambda b: group(b, part, True))
+    sent = (owned.withColumn("shift", F.explode(shifts)).withColumn("tile", F.col("own") + F.col("shift"))
+            .join(places, "tile")
+            .select(F.explode(F.when(F.col("shift") == 0, at_home).otherwise(visiting)).alias("place"), "id", "fingerprint")
+            .select("place.*", "id", "fingerprint"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _tiles(batches):
