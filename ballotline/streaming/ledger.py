@@ -83,16 +83,16 @@ MAX_BATCH_VOTERS_BROADCAST = 2_000_000
 
 def held_votes(batch: DataFrame, stored: DataFrame | None, appended: DataFrame,
                max_rows: int = MAX_BATCH_VOTERS_BROADCAST) -> DataFrame:
-    """``voter_id, before_run`` of the batch's voters who already hold a vote, persisted.
+    """``voter_id, before_run, partition, offset`` of the batch's voters who already hold a vote, persisted.
 
     ``stored`` votes are from before the run, ``appended`` ones from its earlier
-    batches.  All checks of a batch use this small table, so the ledger is read
+    batches, with the record that each came from.  All checks of a batch use this small table, so the ledger is read
     once per batch.  The batch's distinct voter ids are broadcast into a
     semi-join up to ``max_rows``: the ledger's id column is then scanned where
     it lies and never shuffled.
     """
-    ids = appended.select("voter_id", F.lit(False).alias("before_run"))
+    ids = appended.select("voter_id", F.lit(False).alias("before_run"), "partition", "offset")
     if stored is not None:
-        ids = stored.select("voter_id", F.lit(True).alias("before_run")).unionByName(ids)
+        ids = stored.select("voter_id", F.lit(True).alias("before_run")).unionByName(ids, allowMissingColumns=True)
     voters = batch.select("voter_id").where(F.col("voter_id").isNotNull()).distinct()
     return ids.join(bounded_broadcast(voters, max_rows), "voter_id", "left_semi").persist()

@@ -86,9 +86,12 @@ def record_batch(batch: DataFrame, batch_id: int, snapshot: CandidateSnapshot, o
                 rejected = rejected.dropDuplicates(RECORD_ID).join(accepted.select(*RECORD_ID), RECORD_ID, "left_anti")
             else:
                 held = held_votes(batch, out.ledger.stored, ledger.read(spark, batch_id))
-                rejected = rejected_votes(batch, held.where("before_run"), ["partition", "offset", "voter_id"],
+                # A record may land again after its batch; it was judged then.
+                judged_before = held.select(*RECORD_ID).unionByName(out.rejects.read(spark, batch_id).select(*RECORD_ID))
+                new = batch.join(judged_before, RECORD_ID, "left_anti")
+                rejected = rejected_votes(new, held.where("before_run"), ["partition", "offset", "voter_id"],
                                           held.where("NOT before_run"))
-                accepted = accepted_votes(batch, held, schemas.VOTER_FIELDS + ["partition", "offset"])
+                accepted = accepted_votes(new, held, schemas.VOTER_FIELDS + ["partition", "offset"])
             out.rejects.commit(rejected, batch_id)
             now = F.lit(clock()).cast("timestamp")
             votes = stamp(snapshot.enrich(accepted), now)

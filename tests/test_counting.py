@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from ballotline import schemas
 from ballotline.operators.components import components
-from ballotline.operators.decode import decode_votes
+from ballotline.operators.decode import decode_voters, decode_votes
+from ballotline.operators.enrich import CandidateSnapshot
 from ballotline.plans import ledger, live, results
 from ballotline.sinks.topics import TopicSink
 from ballotline.sources.topics import TopicSource
-from ballotline.streaming import archive, first_vote, repair, timeline
+from ballotline.streaming import archive, first_vote, record as voting, repair, timeline
 from ballotline.streaming.runner import await_all
 from tests.builders import BASE, candidates_df, record, records_df, vote_value
 
@@ -110,3 +111,16 @@ def test_a_batch_reads_the_ledger_once(spark, tmp_path):
     assert read.value == 50
     assert {row.voter_id for row in out.accepted.read(spark).collect()} == {"70", "71"}
     assert sorted(row.reason for row in out.rejects.read(spark).collect()) == ["already_stored"] * 2 + ["no_voter", "repeat"]
+
+
+def test_a_record_that_lands_again_later_is_not_rejected(spark, tmp_path):
+    def landed(*offsets):
+        voters = {0: "V1", 1: "V1", 2: "V2", 3: None}
+        rows = [record(vote_value(voters[offset], "female", None, None), offset, offset) for offset in offsets]
+        return decode_voters(records_df(spark, rows), keep=["partition", "offset", "timestamp"])
+
+    out, ballot = voting.outputs_under(str(tmp_path), None), CandidateSnapshot.take(candidates_df(spark))
+    for batch_id, offsets in enumerate([(0, 1, 3), (0, 0, 1, 2, 3)]):
+        voting.record_batch(landed(*offsets), batch_id, ballot, out)
+    assert sorted(row.voter_id for row in out.ledger.added_rows(spark).collect()) == ["V1", "V2"]
+    assert sorted((row.offset, row.reason) for row in out.rejects.read(spark).collect()) == [(1, "repeat"), (3, "no_voter")]
