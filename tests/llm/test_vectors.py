@@ -90,19 +90,33 @@ def test_recall_holds_for_evenly_spread_vectors_in_many_lists(spark):
 def test_vectors_join_their_nearest_of_many_lists():
     x = np.random.default_rng(9).normal(size=(16_000, 24))
     x = neighbours.lifted(x, float(np.linalg.norm(x, axis=1).max()))
-    lists = neighbours.Lists(neighbours.balanced_centroids(x, 1200), float(np.linalg.norm(x[0])))
+    lists = neighbours.linked(neighbours.balanced_centroids(x, 1200), float(np.linalg.norm(x[0])))
     row, column = neighbours.lists_to_join(lists, x[:500])
     nearest = [int(np.argmin(((lists.centroids - vector) ** 2).sum(axis=1))) for vector in x[:500]]
     assert len(lists.centroids) == 1200 and set(enumerate(nearest)) <= set(zip(row.tolist(), column.tolist()))
     assert np.bincount(row).max() <= neighbours.MAX_COPIES
 
 
-def test_queries_of_a_common_list_are_dealt_over_tasks(spark):
-    rows = spark.range(3000).selectExpr("if(id % 10 = 0, 1, 0) list", "id vec_id", "array(1D) vector")
+def test_the_graph_finds_the_lists_within_the_ratio():
+    x = np.random.default_rng(10).normal(size=(16_000, 32))
+    norm = float(np.linalg.norm(x, axis=1).max())
+    lists = neighbours.linked(neighbours.balanced_centroids(neighbours.lifted(x, norm), 1200), norm)
+    queries = neighbours.lifted(x[:256], norm, query=True)
+    ratios = neighbours.relative_distances(lists, queries)
+    for ratio in (1.0, 1.05, 1.2):
+        read = neighbours.lists_to_read(lists, queries, ratio * (1 + 1e-9))
+        wanted = ratios <= ratio * (1 + 1e-9)
+        assert (read & wanted).sum() >= 0.98 * wanted.sum(), ratio
+    one = neighbours.linked(lists.centroids[:1], norm)
+    assert neighbours.lists_to_read(one, queries, 1.0).all()
+
+
+def test_queries_of_a_common_block_are_dealt_over_tasks(spark):
+    rows = spark.range(3000).selectExpr("if(id % 10 = 0, 1, 0) block", "id vec_id", "array(1D) vector")
     queries = rows.filter("vec_id % 3 = 0")
     held, asked = neighbours.meetings(rows, queries, part_rows=500, query_rows=100)
     for table, most in ((held, 1000), (asked, 200)):
         assert table.groupBy(*neighbours.MEETING).count().agg(F.max("count")).first()[0] <= most
     met = asked.select(*neighbours.MEETING, F.col("vec_id").alias("query_id")).join(held, [*neighbours.MEETING])
-    wanted = queries.select("list", F.col("vec_id").alias("query_id")).join(rows, "list")
+    wanted = queries.select("block", F.col("vec_id").alias("query_id")).join(rows, "block")
     assert met.count() == met.select("query_id", "vec_id").distinct().count() == wanted.count()
