@@ -232,7 +232,7 @@ def meetings(postings: DataFrame, queries: DataFrame, part_rows: int = PART_ROWS
 
 def best_of_lists(q: np.ndarray, q_ids: np.ndarray, reads: np.ndarray, x: np.ndarray, ids: np.ndarray,
                   ends: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Costs and ids of each query's best vectors in the lists it reads, in order; costs are infinite past the last.
+    """Costs and ids of each query's k best vectors in the lists it reads, in order; other entries cost infinitely much.
 
     List i has the rows ``ends[i]:ends[i + 1]`` of ``x``, by ascending id; ``reads`` has a column for each.  A vector may
     be there once per list.
@@ -255,7 +255,10 @@ def best_of_lists(q: np.ndarray, q_ids: np.ndarray, reads: np.ndarray, x: np.nda
         found.append(best)
     cost, best = np.concatenate(costs, axis=1), np.concatenate(found, axis=1)
     order = np.lexsort((best, cost), axis=1)[:, :k * MAX_COPIES]
-    return np.take_along_axis(cost, order, axis=1), np.take_along_axis(best, order, axis=1)
+    cost, best = np.take_along_axis(cost, order, axis=1), np.take_along_axis(best, order, axis=1)
+    cost[:, 1:][best[:, 1:] == best[:, :-1]] = np.inf
+    cost[np.isfinite(cost).cumsum(axis=1) > k] = np.inf
+    return cost, best
 
 
 def nearest(rows: DataFrame, is_query: Column, k: int = K, id_column: str = "vec_id",
