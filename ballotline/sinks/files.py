@@ -48,6 +48,39 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p)]
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Files in the folder and all folders in it, named from ``path`` on; none if it is absent."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return []
+    root, found, names = fs.makeQualified(p).toUri().getPath(), fs.listFiles(p, True), []
+    while found.hasNext():
+        names.append(found.next().getPath().toUri().getPath()[len(root):].lstrip("/"))
+    return sorted(names)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file, in place of one that is there."""
+    fs, p = _fs_and_path(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(text.encode("utf-8"))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file; None if it is absent."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return None
+    source = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+    finally:
+        source.close()
+
+
 def mkdirs(spark: SparkSession, path: str) -> None:
     """Create the folder (and parents) when absent."""
     fs, p = _fs_and_path(spark, path)
