@@ -128,8 +128,9 @@ def kept_ledger(docs: DataFrame, folder: str, rules: Sequence[Rule] = RULES) ->
     """
     spark = docs.sparkSession
     schema = T.StructType.fromDDL(f"blob_id string, rules array<string>, spans {_SPANS}")
+    batch_id = next_batch_id(spark, folder)  # first, as it completes the batch of a run that was stopped
     known = read_committed(spark, folder, schema).drop("batch_id")
-    commit_batch(scan_unseen(docs, known, rules), folder, next_batch_id(spark, folder))
+    commit_batch(scan_unseen(docs, known, rules), folder, batch_id)
     return read_committed(spark, folder, schema).drop("batch_id")
 
 
