@@ -293,12 +293,16 @@ HAVING COUNT(*) >= 2
 
 
 def candidate_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Candidate ids carried under two or more (name, party) pairs."""
+    """Candidate ids carried under two or more (name, party) pairs.
+
+    Messages are counted per pair first, so names are gathered from one row per
+    pair, however many messages a candidate has.
+    """
     votes = decoded_votes(spark, tables_dir, ["candidate_id", "candidate_name", "party"], keep=[])
-    variants = (votes.where(F.col("candidate_id").isNotNull())
-                .groupBy("candidate_id")
-                .agg(F.count(F.lit(1)).alias("messages"),
-                     F.size(F.collect_set(F.struct("candidate_name", "party"))).alias("__pairs"),
+    pairs = (votes.where(F.col("candidate_id").isNotNull())
+             .groupBy("candidate_id", "candidate_name", "party").agg(F.count(F.lit(1)).alias("messages")))
+    variants = (pairs.groupBy("candidate_id")
+                .agg(F.sum("messages").alias("messages"), F.count(F.lit(1)).alias("__pairs"),
                      F.array_sort(F.collect_set("candidate_name")).alias("names"))
                 .where(F.col("__pairs") >= 2))
     stored = bounded_broadcast(table(spark, tables_dir, "candidates")
